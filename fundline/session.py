@@ -74,3 +74,45 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per session).
+
+    Functions that run Python on executors (Arrow batches in ``mapInPandas``) refer to
+    this package; the package is zipped in memory, stored under the shared checkpoint
+    folder and added with ``addPyFile``. A deployment that already ships the package
+    (``--py-files``) is unaffected.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_root):
+            for n in sorted(names):
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(folder, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_root)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/fundline-code/fundline-{digest}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
