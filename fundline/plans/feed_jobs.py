@@ -303,3 +303,15 @@ def price_envelopes(spark: SparkSession, tables_dir: str, size: int = 500) -> Da
     """Price messages packed in order into envelopes of at most 500."""
     msgs = price_messages(spark, tables_dir)
     return pack_envelopes(msgs, [F.col("path").asc(), F.col("line_no").asc()], size, "EODPX")
+
+
+HOLDINGS_PREFIX = "holdings_api_"
+HOLDING_RECORD = "fund string, instrument struct<code: string, isin: string>, qty bigint, value struct<amount: decimal(18,2), ccy: string>"
+
+
+def holdings_api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per holding of the custody API bodies, nested objects as dotted columns."""
+    from fundline.sources.json_records import flatten_records
+
+    files = files_named(_files(spark, tables_dir), HOLDINGS_PREFIX)
+    return flatten_records(files, "content", HOLDING_RECORD, "data", keep=("path",))
