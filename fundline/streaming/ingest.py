@@ -50,10 +50,18 @@ def landing_file_stream(
     )
 
 
-def table_file_stream(spark: SparkSession, folder: str, table: str = "feed_files", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of a file table (``<table>.parquet`` parts in ``folder``) as they are appended."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+def table_file_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str = "feed_files",
+    max_files_per_trigger: int | None = None,
+    schema=None,
+    glob: str | None = None,
+) -> DataFrame:
+    """Rows of a file table (``<table>*.parquet`` files in ``folder``) as they are appended."""
+    if schema is None:
+        schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
