@@ -43,7 +43,7 @@ class NotNull:
 
 @dataclass(frozen=True)
 class NoData:
-    """Flags a group that holds no rows (see :func:`no_data_verdict`)."""
+    """Flags a group that holds no rows (see :func:`no_data_verdict`; it needs per-group counts)."""
 
 
 Rule = PrimaryKey | NotNull | NoData
@@ -171,3 +171,8 @@ def apply_severity(flagged: DataFrame, severity: int) -> DataFrame:
     if severity == 3:
         return deliverable_after_abort(flagged)
     raise ValueError(f"unknown severity {severity}")
+
+
+def no_data_verdict(row_counts: DataFrame, count_col: str = "rows") -> DataFrame:
+    """Per group with its data-row count: ``no_data`` is true when the count is zero."""
+    return row_counts.withColumn("no_data", F.coalesce(F.col(count_col), F.lit(0)) == 0)

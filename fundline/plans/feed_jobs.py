@@ -147,8 +147,7 @@ def price_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_no_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per price file: its data rows and whether it holds none."""
     files = files_named(_files(spark, tables_dir), PRICE_PREFIX)
-    rows = data_line_count(PRICE_TEXT)
-    return files.select("path", rows.alias("rows")).withColumn("no_data", F.col("rows") == 0)
+    return quality.no_data_verdict(files.select("path", data_line_count(PRICE_TEXT).alias("rows")))
 
 
 PK_INST = [quality.PrimaryKey(("inst_code",))]
