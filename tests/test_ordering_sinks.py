@@ -157,3 +157,16 @@ def test_stream_run_status_equals_batch(spark, sf001):
     got = sorted(tuple(r) for r in stream_jobs.streamed_run_states(spark, sf001).collect())
     want = sorted(tuple(r) for r in run_current_states(spark, sf001).collect())
     assert got == want
+
+
+def test_database_merge_update(spark):
+    from fundline.sinks.jdbc import merge_update
+
+    # Embedded in-process database for the test; it opens no port.
+    url = "jdbc:derby:memory:mergetest;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.createDataFrame([(1, 10), (2, 20)], "k int, v int").write.jdbc(url, "target", mode="overwrite", properties=props)
+    changes = spark.createDataFrame([(1, 1, 11), (2, 1, None), (3, 9, 99)], "seq int, k int, v int")
+    merge_update(changes, url, "target", "k", {"v": "v"}, "seq", props)
+    rows = sorted(tuple(r) for r in spark.read.jdbc(url, "target", properties=props).collect())
+    assert rows == [(1, None), (2, 20)]
