@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundline.llm.common import read_table
+from fundline.llm.maxscore import quantised, top_k
+from fundline.llm.mixing import mix_sources
+from fundline.llm.packing import pack_documents
 from fundline.llm.records import token_record_digests, write_token_records
 from fundline.llm.tokens import read_definition
 
@@ -22,3 +26,20 @@ def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as framed token records and report each one as read back."""
     index = write_token_records(read_table(spark, tables_dir, "documents"), word_vocabulary(), end=2)
     return token_record_digests(index).withColumnRenamed("key", "doc_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at 5 : 2 : 1 and 150% of the corpus takes."""
+    mix = mix_sources(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row per piece."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(), window=2048, end=1)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, in steps of 1/256."""
+    vectors = quantised(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 256)
+    return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)

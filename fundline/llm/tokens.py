@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORDS_KEPT = 1_500_000  # distinct words a worker remembers before it starts afresh
+WORDS_KEPT = 800_000  # distinct words a worker remembers before it starts afresh
 
 # Byte-level BPE writes each byte as one printable character: these bytes as themselves,
 # the others, in order, as the characters from 256 on.
