@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundline.llm.common import read_table
+from fundline.llm.jaccard_join import similar_documents
 from fundline.llm.maxscore import quantised, top_k
 from fundline.llm.mixing import mix_sources
 from fundline.llm.packing import pack_documents
@@ -43,3 +44,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, in steps of 1/256."""
     vectors = quantised(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 256)
     return top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document among all that share three quarters of their 5-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), k=5)
