@@ -169,35 +169,39 @@ def _pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": a[part][keep], "b": b[part][keep]})
 
 
-def _long_list_edges(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within long lists: enough edges to hold each group together, none for other pairs."""
+def _long_list_edges(lists: DataFrame, sets: DataFrame, known: DataFrame) -> DataFrame:
+    """Links within long lists: enough edges to hold each group together, none for other pairs.
+
+    ``known`` has components found before (``id, component``); what they join gets no edge again.
+    """
     blocks = F.ceil(F.col("m") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     rows = lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     rows = rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id")
-    rows = rows.join(sets, "id").select("key", "id", "set").repartition(partitions(lists.sparkSession), "key").sortWithinPartitions("key")
+    rows = rows.join(sets, "id").join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"), "set")
+    rows = rows.repartition(partitions(lists.sparkSession), "key").sortWithinPartitions("key")
 
     def link(batches):
-        key, ids, held = None, [], []
+        key, ids, labels, held = None, [], [], []
         for batch in batches:
-            for k, i, s in zip(*(batch[c].to_pylist() for c in ("key", "id", "set")), strict=True):
+            for k, i, label, s in zip(*(batch[c].to_pylist() for c in ("key", "id", "label", "set")), strict=True):
                 if k != key:
-                    yield from _edges_of(ids, held)
-                    key, ids, held = k, [], []
+                    yield from _edges_of(ids, labels, held)
+                    key, ids, labels, held = k, [], [], []
                 ids.append(i)
+                labels.append(label)
                 held.append(np.frombuffer(s, dtype=np.uint64))
-        yield from _edges_of(ids, held)
+        yield from _edges_of(ids, labels, held)
 
     return rows.mapInArrow(link, "a long, b long")
 
 
-def _edges_of(ids: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if len(ids) < 2:
+def _edges_of(ids: list[int], labels: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if len(set(labels)) < 2:
         return
     sizes = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
     text = np.repeat(np.arange(len(sets)), sizes)
-    group = np.arange(len(ids))
     _, code, count = np.unique(flat, return_inverse=True, return_counts=True)
     keep = count[code] > 1
     columns = np.cumsum(count > 1) - 1
@@ -209,17 +213,19 @@ def _edges_of(ids: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch
         has[text[part], code[part] - at] = 1
         common += has @ has.T
     links = 7 * common >= 3 * (sizes[:, None] + sizes[None, :])
-    edges = []
-    for i in range(len(ids)):  # breadth first: one edge for each set that a group gains
-        if group[i] != i:
+    edges, label, free = [], np.array(labels), np.ones(len(ids), dtype=bool)
+    for i in range(len(ids)):  # one edge for each known component that a group gains
+        if not free[i]:
             continue
-        todo = [i]
+        free[i], todo = False, [i]
         while todo:
             x = todo.pop()
-            new = np.flatnonzero(links[x] & (group == np.arange(len(ids))) & (np.arange(len(ids)) > i))
-            group[new] = i
-            edges += [(ids[x], ids[j]) for j in new.tolist() if ids[x] != ids[j]]
-            todo += new.tolist()
+            same = np.flatnonzero(free & (label == label[x]))
+            free[same] = False
+            new = np.flatnonzero(free & links[x])
+            free[new] = False
+            edges += [(ids[x], ids[new[j]]) for j in np.unique(label[new], return_index=True)[1]]
+            todo += [*same.tolist(), *new.tolist()]
     if edges:
         a, b = zip(*edges, strict=True)
         yield pa.record_batch({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
@@ -273,8 +279,13 @@ def similar_documents(df: DataFrame, k: int = 5, key: str = "doc_id", text: str
             yield pa.record_batch({"id": batch["id"], "set": pa.array([s.tobytes() for s in text_sets(batch["text"], k)], type=pa.binary())})
 
     sets = stored(rows.join(wanted, "id", "left_semi").mapInArrow(whole_sets, "id long, set binary").dropDuplicates(["id"]), "sets")
-    edges = _subset_edges(reps).union(_verified(pairs, sets)).union(_long_list_edges(long, sets))
+    edges = stored(_subset_edges(reps).union(_verified(pairs, sets)), "links")
     found = connected_components(edges)
+    # a group shows in many lists: a few of these join most of it, the others need to add little
+    few = F.pmod(F.xxhash64("key"), F.lit(8)) == 0
+    for part in (few, ~few):
+        edges = edges.union(stored(_long_list_edges(long.where(part), sets, found), "links"))
+        found = connected_components(edges)
     classes = classes.join(found, classes["rep"] == found["id"], "left").select("digest", F.coalesce("component", "rep").alias("component_id"))
     out = all_rows.select("id", "n", "digest").join(classes, "digest", "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
