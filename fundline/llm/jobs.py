@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundline.llm.block_labeller import main_text
 from fundline.llm.common import read_table
+from fundline.llm.hidden_markov import score_texts
 from fundline.llm.jaccard_join import similar_documents
 from fundline.llm.maxscore import quantised, top_k
 from fundline.llm.mixing import mix_sources
 from fundline.llm.packing import pack_documents
 from fundline.llm.records import token_record_digests, write_token_records
 from fundline.llm.tokens import read_definition
+from fundline.llm.toxicity import toxicity
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -49,3 +52,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document among all that share three quarters of their 5-word shingles."""
     return similar_documents(read_table(spark, tables_dir, "documents"), k=5)
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is kept from learning, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that aren't held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(3))
+    scores = toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    texts = main_text(read_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out(5))
