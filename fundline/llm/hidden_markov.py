@@ -186,7 +186,7 @@ def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
             yield pa.record_batch({"classes": pa.array([data[at[i] : at[i + 1]].tobytes() for i in range(len(at) - 1)], type=pa.binary())})
 
     def count(batches):
-        for batch in slices(batches, "text", 16_000_000):
+        for batch in slices(batches, "text", 8_000_000):
             words, _ = word_hashes(batch["text"])
             words, first, n = np.unique(words, return_index=True, return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "class": word_classes(batch["text"])[first], "n": n})
@@ -212,7 +212,7 @@ def score_texts(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, by_class, common, counts = sent.value
         below = np.log10(by_class[0] + 0.5 * (by_class[1] + 1))
-        for batch in slices(batches, "text", 2_000_000):
+        for batch in slices(batches, "text", 1_000_000):
             hashes, at = word_hashes(batch["text"])
             codes = word_classes(batch["text"])
             values, word = np.unique(hashes, return_inverse=True)
