@@ -74,7 +74,7 @@ def day_month_year_label(d: ColumnOrName) -> Column:
 
 def path_segment(path: ColumnOrName, n: int) -> Column:
     """1-based segment of a '/'-separated path (null when absent)."""
-    return F.element_at(F.split(_c(path), "/"), n)
+    return F.try_element_at(F.split(_c(path), "/"), F.lit(n))
 
 
 def file_name(path: ColumnOrName) -> Column:

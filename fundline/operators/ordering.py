@@ -11,6 +11,8 @@ is the distributed form of a prefix sum; nothing but the block table is gathered
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,14 +66,16 @@ def ordered_scan(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
         *([F.sum("_s").over(earlier).alias("_off_s")] if sum_col else []),
     )
-    joined = local.join(broadcast_if_small(offsets), [BLOCK, *keys], "left")
+    offsets = broadcast_if_small(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in (BLOCK, *keys)], *[c for c in offsets.columns if c.startswith("_off")]))
+    same = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in (BLOCK, *keys)]  # a null key is a key
+    joined = local.join(offsets, reduce(and_, same), "left")
     out = joined
     if ordinal_col:
         out = out.withColumn(ordinal_col, (F.col("_lrn") + F.col("_off_n")).cast("long"))
     if sum_col:
         total = F.col("_lsum") + F.coalesce(F.col("_off_s"), F.lit(0))
         out = out.withColumn(running_col, F.when(F.col(sum_col).isNotNull(), total))
-    return out.drop(BLOCK, "_lrn", "_lsum", "_off_n", "_off_s")
+    return out.drop(*[f"_o_{c}" for c in (BLOCK, *keys)], BLOCK, "_lrn", "_lsum", "_off_n", "_off_s")
 
 
 def sorted_with_ordinal(df: DataFrame, order: Sequence[Column], ordinal_col: str = "ordinal") -> DataFrame:

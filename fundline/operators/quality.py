@@ -75,7 +75,9 @@ def flag_violations(
 ) -> DataFrame:
     """Input rows plus ``_violations``: array of (column_name, rule, reason) failures."""
     for rule in rules:
-        if not isinstance(rule, (PrimaryKey, NotNull, NoData)):
+        if isinstance(rule, NoData):
+            raise TypeError("NoData judges whole files, not rows: use no_data_verdict")
+        if not isinstance(rule, (PrimaryKey, NotNull)):
             raise TypeError(f"unknown validation rule: {rule!r}")
     failures: list[Column] = []
     staged = df

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundline.session import cut_lineage
+
 # A derived key table (one row per fund, per snapshot slot, per block ...) is
-# broadcast only up to this many rows; beyond it the join stays a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# broadcast only up to this many bytes; beyond it the join stays a shuffle join.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Measured size of a table's values, written out as JSON text."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small derived table and mark it for broadcast when it is small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Store a small derived table and mark it for broadcast when it is small.
 
-    The table is persisted (lost blocks are recomputed from lineage) and counted once,
-    so the check is exact and the later join reads the cached rows. When the count is
-    above ``max_rows`` the table is returned unmarked and the planner (with adaptive
-    execution) picks a shuffle join.
+    The table is written once to the shared checkpoint folder, so the size check and the join
+    read the same rows, and nothing stays cached that later changes of the input could
+    contradict. Above ``max_bytes`` it is returned unmarked and the planner picks the join.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if table_bytes(stored) <= max_bytes else stored

@@ -23,7 +23,7 @@ from fundline.session import work_dir
 from fundline.sinks import files as fsink
 from fundline.sinks import fs
 from fundline.sinks.fanout import Sink, fan_out, keyed_update
-from fundline.sinks.messages import always_success, send_envelopes
+from fundline.sinks.messages import always_success, deliver_envelopes
 from fundline.sinks.runlog import logged_run
 from fundline.sources.tables import Tables
 
@@ -56,6 +56,14 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_root: str, run_ts:
     return target
 
 
+def staged_security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the extract job and read its staged file back."""
+    target = run_extract_job(spark, tables_dir, work_dir(spark, "extract"))
+    schema = extract_security_master(spark, tables_dir).schema
+    text = fsink.read_csv_text(spark, target, schema.names)
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 FOOTER = {"source": "TRAILER", "issuer_name": "END"}
 
 
@@ -66,6 +74,14 @@ def extract_with_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fsink.with_footer(ordered, FOOTER)
 
 
+def extract_file_with_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the extract with its trailer as the last line of one file, and read the file back."""
+    rows = extract_with_footer(spark, tables_dir)
+    target = f"{work_dir(spark, 'footer')}/instruments_extract.csv"
+    fsink.write_single_csv(rows, target, order=[F.col("ordinal")])
+    return fsink.read_csv_text(spark, target, rows.columns).withColumn("ordinal", F.col("ordinal").cast("long"))
+
+
 INSTRUMENT_NAMES = ("id", "issuer", "issue", "ccy", "country", "sedol", "isin", "ric")
 
 
@@ -176,8 +192,8 @@ def fund_report_bodies(spark: SparkSession, tables_dir: str, max_rows: int = 50)
 
 
 def price_message_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Envelopes of price messages sent through a sender that accepts everything."""
-    return send_envelopes(price_envelopes(spark, tables_dir), always_success)
+    """Replies to the price envelopes, each sent once through a sender that accepts everything."""
+    return deliver_envelopes(price_envelopes(spark, tables_dir), always_success, f"{work_dir(spark, 'messages')}/replies")
 
 
 def deliver_positions_reports(

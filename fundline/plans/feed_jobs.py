@@ -71,7 +71,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price-file rows with every column as text; only empty fields are null."""
-    return read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_TEXT)
+    return read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_TEXT, PRICE_COLUMNS)
 
 
 def _price_flagged(spark: SparkSession, tables_dir: str, rules) -> DataFrame:
@@ -81,7 +81,7 @@ def _price_flagged(spark: SparkSession, tables_dir: str, rules) -> DataFrame:
 
 def price_rows_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price-file rows where the default NA tokens (and quoted empties) are null."""
-    return read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_WITH_TOKENS)
+    return read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_WITH_TOKENS, PRICE_COLUMNS)
 
 
 def price_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,14 +90,14 @@ def price_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_typed_read(spark: SparkSession, tables_dir: str):
-    text = read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_TYPED)
+    text = read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_TYPED, PRICE_COLUMNS)
     return apply_declared_types_per_file(text, PRICE_DECLARED, list(PRICE_COLUMNS))
 
 
 def price_overflow_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per price file: whether a volume beyond 64 bits forces the all-text reading."""
     files = files_named(_files(spark, tables_dir), PRICE_PREFIX)
-    text = read_delimited(files, PRICE_TYPED)
+    text = read_delimited(files, PRICE_TYPED, PRICE_COLUMNS)
     over = text.groupBy("path").agg(F.max(integer_overflow(F.col("volume")).cast("int")).alias("_o"))
     counts = files.select("path", data_line_count(PRICE_TYPED).alias("rows"))
     return counts.join(over, "path", "left").select(
@@ -107,7 +107,7 @@ def price_overflow_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_rows_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price rows whose column types are inferred over all files."""
-    return read_inferred(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_WITH_TOKENS)
+    return read_inferred(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_WITH_TOKENS, PRICE_COLUMNS)
 
 
 def blotter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def blotter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate-file rows whose header sits on line 2, all values text."""
-    return read_delimited(files_named(_files(spark, tables_dir), RATE_PREFIX), RATE_FORMAT)
+    return read_delimited(files_named(_files(spark, tables_dir), RATE_PREFIX), RATE_FORMAT, tuple(RATE_DECLARED))
 
 
 def rate_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class LoadJob:
 
     job: str = PRICE_JOB
     fmt: DelimitedFormat = PRICE_FORMAT
-    columns: tuple[str, ...] | None = None
+    columns: tuple[str, ...] | None = PRICE_COLUMNS
     rules: tuple = field(default_factory=lambda: (quality.PrimaryKey(("inst_code",)),))
     severity: int = 2
     feed_name_column: str = "feed_name"

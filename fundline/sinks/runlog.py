@@ -50,6 +50,6 @@ def logged_run(spark: SparkSession, log_root: str | None, process_id: str, logge
     try:
         yield run_id
     except Exception as exc:
-        log_status(spark, log_root, run_id, process_id, logger, trigger_type, FAILURE, str(exc)[:4000])
+        log_status(spark, log_root, run_id, process_id, logger, trigger_type, FAILURE, str(exc))
         raise
     log_status(spark, log_root, run_id, process_id, logger, trigger_type, SUCCESS)

@@ -14,6 +14,7 @@ so splitting and field parsing need no shuffle. Field parsing is Spark's CSV par
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -111,29 +112,24 @@ def header_names(files: DataFrame, fmt: DelimitedFormat) -> list[str]:
     if fmt.header_line is None:
         raise ValueError("headerless format has no header names")
     headers = (
-        files.select(F.element_at(split_lines("content"), fmt.header_line + 1).alias("h"))
+        files.select(F.try_element_at(split_lines("content"), F.lit(fmt.header_line + 1)).alias("h"))
         .filter(F.col("h").isNotNull())
         .distinct()
         .limit(2)
         .collect()
     )
     if not headers:
-        raise ValueError("no file has a header line")
+        raise ValueError("no file has a header line; declare the columns")
     if len(headers) > 1:
         raise ValueError(f"files disagree on the header: {headers[0]['h']!r} vs {headers[1]['h']!r}")
     return split_fields_text(headers[0]["h"], fmt.sep)
 
 
 def headerless_width(files: DataFrame, fmt: DelimitedFormat) -> int:
-    """Field count of the first line of the first file (by path), as positional names need."""
-    first = (
-        files.select("path", F.element_at(split_lines("content"), 1).alias("l"))
-        .filter(F.col("l").isNotNull())
-        .orderBy("path")
-        .limit(1)
-        .collect()
-    )
-    return len(split_fields_text(first[0]["l"], fmt.sep)) if first else 0
+    """Most fields of any line, as positional names need (separators within quotes don't count)."""
+    unquoted = F.regexp_replace("line", r'"[^"]*"', "")
+    fields = F.size(F.split(unquoted, re.escape(fmt.sep), -1))
+    return file_lines(files).agg(F.max(fields)).first()[0] or 0
 
 
 def parse_fields(line: Column, width: int, sep: str) -> Column:
