@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundline.llm.common import stored
+from fundline.operators.sizing import broadcast_if_small
 
 BITS, LEVELS = 16, 4
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -64,7 +65,8 @@ def _thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     open_ = budgets.select("_src", "_budget", F.lit("").alias("_prefix"))
     for level in range(LEVELS):
-        inside = docs.join(open_, "_src").where(F.substring("_key", 1, 4 * level) == F.col("_prefix"))
+        # one row per source: broadcast behind a size check, so that a large source isn't gathered in one task
+        inside = docs.join(broadcast_if_small(open_.select("_src", "_budget", "_prefix")), "_src").where(F.substring("_key", 1, 4 * level) == F.col("_prefix"))
         histogram = inside.groupBy("_src", "_prefix", "_budget", _digit(level).alias("_digit")).agg(F.sum("size").alias("_sum"))
         upto = Window.partitionBy("_src").orderBy("_digit")
         histogram = histogram.withColumn("_upto", F.sum("_sum").over(upto)).where(F.col("_upto") > F.col("_budget"))
@@ -112,5 +114,5 @@ def mix_sources(
     plan = targets.join(found, "_src", "left").drop("source", "_budget")
     again = (F.col("_key") < F.col("_at")) | ((F.col("_key") == F.col("_at")) & F.col("_with"))
     copies = F.least(F.col("_rounds") + F.coalesce(again, F.lit(False)).cast("int"), F.lit(most)).cast("int")
-    out = docs.join(plan, "_src").withColumn("copies", copies)
+    out = docs.join(broadcast_if_small(plan), "_src").withColumn("copies", copies)
     return out.select(F.col("_id").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
