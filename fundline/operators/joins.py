@@ -3,8 +3,8 @@
 A configured join names two datasets, the join type and key pairs. Null keys match
 each other (``<=>``) unless ``null_safe=False``. The planner keeps these as hash or
 sort-merge joins on the key columns; with adaptive execution a small side becomes a
-broadcast at run time. Every null key lands in one shuffle partition, so a side with
-many null keys should be split off before the join (see :func:`split_null_keys`).
+broadcast at run time. Where every row of a small right side must stay, use
+:func:`join_keeping_right`, which leaves the large left side in place.
 """
 
 from __future__ import annotations
@@ -111,10 +111,32 @@ def _strip_suffix(name: str, tags: Sequence[str]) -> str:
     return name
 
 
-def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows with every key present, rows with a null key) — join the first, union the second."""
-    present = None
-    for k in keys:
-        term = F.col(k).isNotNull()
-        present = term if present is None else present & term
-    return df.filter(present), df.filter(~present)
+def join_keeping_right(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[tuple[str, str]],
+    how: str = "right",
+    null_safe: bool = True,
+) -> DataFrame:
+    """A ``right`` or ``outer`` join for a right side much smaller than the left one.
+
+    Spark can't broadcast the right side of these joins, and shuffling the left side by a few
+    keys gives a few huge tasks. Here the left side is joined as in an inner or left join, and
+    right rows whose keys are not among the left side's distinct keys are added.
+    """
+    joined = configured_join(left, right, keys, {"right": "inner", "outer": "left"}[how], null_safe)
+    seen = left.select(*[F.col(f"`{a}`").alias(f"_key{i}") for i, (a, _) in enumerate(keys)]).distinct()
+    alone = right.join(seen, _cond(right, seen, [(b, f"_key{i}") for i, (_, b) in enumerate(keys)], null_safe), "left_anti")
+    return joined.unionByName(alone, allowMissingColumns=True)
+
+
+def run_steps(datasets: dict[str, DataFrame], steps: Sequence[tuple[str, JoinSpec | dict[str, str]]], result: str) -> DataFrame:
+    """Apply joins and renames over named datasets in order and return the dataset ``result``.
+
+    A step is a name and what it stands for from then on: a :class:`JoinSpec` over datasets known
+    by then, or new names for columns of the dataset of that name.
+    """
+    known = dict(datasets)
+    for name, step in steps:
+        known[name] = join_suffixed(known, step) if isinstance(step, JoinSpec) else known[name].withColumnsRenamed(step)
+    return known[result]

@@ -2,10 +2,11 @@
 
 A window ordered over a whole table (or over one hot key) would run in one task. Here
 the rows are range-partitioned on ``(*keys, *order)`` into blocks of similar size (a
-hot key is split across several blocks), the block id is fixed by a reliable
-checkpoint, and each block is scanned on its own; the per-(block, key) counts and sums
-form a small table whose prefix over earlier blocks is the offset of each block. This
-is the distributed form of a prefix sum; nothing but the block table is gathered.
+hot key is split across several blocks) and sorted; a reliable checkpoint fixes each
+row's block and its place there. The per-(block, key) counts and sums form a small table
+whose prefix over earlier blocks is the offset of each block. This is the distributed form
+of a prefix sum; nothing but the block table is gathered. Ordinals follow from places and
+offsets, so the rows are shuffled once; running sums scan each block in a window.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fundline.operators.sizing import broadcast_if_small
 from fundline.session import cut_lineage
 
-BLOCK = "_blk"
+BLOCK, PLACE = "_blk", "_place"
 
 
 def _sort_keys(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
@@ -29,8 +30,10 @@ def _sort_keys(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
 
 def _blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], blocks: int | None) -> DataFrame:
     n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *_sort_keys(keys, order)).withColumn(BLOCK, F.spark_partition_id())
-    return cut_lineage(ranged)
+    by = _sort_keys(keys, order)
+    # the id counts the rows of each partition upwards, with the partition's number above bit 33
+    placed = df.repartitionByRange(n, *by).sortWithinPartitions(*by).withColumn(PLACE, F.monotonically_increasing_id())
+    return cut_lineage(placed).withColumn(BLOCK, F.shiftright(PLACE, 33))
 
 
 def ordered_scan(
@@ -49,13 +52,10 @@ def ordered_scan(
     carries on past it.
     """
     blocked = _blocks(df, keys, order, blocks)
-    local_w = Window.partitionBy(BLOCK, *keys).orderBy(*order)
-    upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocked
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if ordinal_col:
-        local = local.withColumn("_lrn", F.row_number().over(local_w) - 1)
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first")]
     if sum_col:
+        upto = Window.partitionBy(BLOCK, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = local.withColumn("_lsum", F.sum(sum_col).over(upto))
         aggs.append(F.sum(sum_col).alias("_s"))
     per_block = blocked.groupBy(BLOCK, *keys).agg(*aggs)
@@ -63,7 +63,7 @@ def ordered_scan(
     offsets = per_block.select(
         BLOCK,
         *keys,
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_off_n"),
         *([F.sum("_s").over(earlier).alias("_off_s")] if sum_col else []),
     )
     offsets = broadcast_if_small(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in (BLOCK, *keys)], *[c for c in offsets.columns if c.startswith("_off")]))
@@ -71,11 +71,11 @@ def ordered_scan(
     joined = local.join(offsets, reduce(and_, same), "left")
     out = joined
     if ordinal_col:
-        out = out.withColumn(ordinal_col, (F.col("_lrn") + F.col("_off_n")).cast("long"))
+        out = out.withColumn(ordinal_col, (F.col(PLACE) + F.col("_off_n")).cast("long"))
     if sum_col:
         total = F.col("_lsum") + F.coalesce(F.col("_off_s"), F.lit(0))
         out = out.withColumn(running_col, F.when(F.col(sum_col).isNotNull(), total))
-    return out.drop(*[f"_o_{c}" for c in (BLOCK, *keys)], BLOCK, "_lrn", "_lsum", "_off_n", "_off_s")
+    return out.drop(*[f"_o_{c}" for c in (BLOCK, *keys)], BLOCK, PLACE, "_lsum", "_off_n", "_off_s")
 
 
 def sorted_with_ordinal(df: DataFrame, order: Sequence[Column], ordinal_col: str = "ordinal") -> DataFrame:

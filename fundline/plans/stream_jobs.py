@@ -7,10 +7,14 @@ shared checkpoint folder and returns the final result read back from its sink.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundline.functions.columns import job_from_path
 from fundline.session import work_dir
+from fundline.sources.delimited import split_lines
 from fundline.streaming import ingest
 
 
@@ -41,19 +45,24 @@ def streamed_archive_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _archive_batch(batch: DataFrame, batch_id: int, out, job) -> None:
-    """Load every file of the batch (each job by its own layout), then record the moves."""
+    """Load price files by their job and all other files as text lines, then record the moves."""
     ingest.ingest_batch(batch, batch_id, out, job)
+    others = batch.where(F.coalesce(job_from_path("path") != job.job, F.lit(True)))
+    lines = others.select("path", F.posexplode(split_lines("content")).alias("line_no", "line"))
+    lines.write.mode("overwrite").parquet(f"{out.root}/lines/batch={batch_id}")
     batch.select("path", ingest.archive_path().alias("archive_path"), "modified").write.mode("overwrite").parquet(
         f"{out.archived}/batch={batch_id}"
     )
 
 
 def streamed_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arriving file: app, environment, job and data-record count."""
+    """Per arriving file: app, environment, job and data-record count; one stream for each file layout."""
     root = work_dir(spark, "stream_route")
-    source = ingest.table_file_stream(spark, tables_dir, "feed_files")
-    _drain(ingest.start_routing(source, f"{root}/routes", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/routes").select("path", "app", "env", "job", "records")
+    running = [ingest.start_routing(ingest.table_file_stream(spark, tables_dir, "feed_files"), layout, root) for layout in ingest.LAYOUTS]
+    for query in running:
+        _drain(query)
+    routes = [spark.read.schema(ingest.ROUTE_SCHEMA).parquet(f"{root}/{layout}") for layout in ingest.LAYOUTS]
+    return reduce(DataFrame.union, routes).select("path", "app", "env", "job", "records")
 
 
 def streamed_run_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundline.functions.columns import signed_notional
 from fundline.operators import audit
-from fundline.operators.joins import JoinSpec, configured_join, join_suffixed
+from fundline.operators.joins import JoinSpec, configured_join, join_keeping_right, join_suffixed
 from fundline.operators.ordering import ordered_scan
 from fundline.sources.tables import Tables
 
@@ -41,7 +41,8 @@ def _instrument_country_sides(spark: SparkSession, tables_dir: str):
 
 def _country_join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     left, right = _instrument_country_sides(spark, tables_dir)
-    out = configured_join(left, right, [("country_code", "country_code")], how, null_safe=True)
+    join = join_keeping_right if how in ("right", "outer") else configured_join
+    out = join(left, right, [("country_code", "country_code")], how, null_safe=True)
     return out.select("country_code", "instrument_id", "issuer", "iso3", "country_name")
 
 

@@ -11,6 +11,7 @@ a file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +22,28 @@ from fundline.functions.columns import app_from_path, job_from_path, path_segmen
 from fundline.operators import audit
 from fundline.operators.windows import latest_per_key
 from fundline.plans.feeds import LoadJob, run_load
+from fundline.sinks import fs
+from fundline.sinks.runlog import FAILURE, PROCESSING, SUCCESS
 from fundline.sources.delimited import split_lines
 
 ARCHIVE_ROOT = "archive"
 
 
-def landing_file_stream(
-    spark: SparkSession,
-    landing_root: str,
-    max_files_per_trigger: int | None = None,
-    archive_dir: str | None = None,
-) -> DataFrame:
+def landing_file_stream(spark: SparkSession, landing_root: str, name_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """Files arriving under a folder tree: ``path, modified, content`` (one row per file).
 
-    With ``archive_dir`` Spark moves each file there after the batch that read it has
-    committed, keeping its relative path (``cleanSource=archive``).
+    Paths begin with the landing folder's own name (``landing/pricing/prod/x.csv``).
+    ``name_glob`` keeps a stream to the files of its feed. Spark passes over files of zero bytes.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    df = reader.load(landing_root)
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
-        F.col("value").alias("content"),
+    above = fs.parent(spark, landing_root)
+    return reader.load(landing_root).select(
+        F.substr("path", F.lit(len(above) + 2)).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+        F.col("content").cast("string").alias("content"),
     )
 
 
@@ -99,32 +96,92 @@ class IngestOutputs:
         return f"{self.root}/_checkpoint"
 
 
+def file_events(files: DataFrame, batch_id: int, status: str, message: str | None = None) -> DataFrame:
+    """A run status event for each file; a file loaded again in a repeated batch keeps its run id."""
+    return files.select(
+        F.xxhash64("path", "modified", F.lit(batch_id)).alias("run_id"),
+        F.col("path").alias("process_id"),
+        F.lit("load").alias("logger"),
+        F.lit("file_arrival").alias("trigger_type"),
+        F.lit(status).alias("return_status"),
+        F.lit(message).cast("string").alias("return_message"),
+        F.current_timestamp().cast("timestamp_ntz").alias("update_timestamp"),
+    )
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs, job: LoadJob = LoadJob()) -> None:
-    """Load one micro-batch of files: report, clean rows, archive records, run status."""
+    """Load one micro-batch of files: report, clean rows, archive records, run status.
+
+    Every file is a run of its own, logged as PROCESSING and then as SUCCESS or FAILURE. The
+    log is only added to, so it also shows attempts that failed.
+    """
     files = batch.select("path", "modified", "content").persist()
+    mine = files.filter(job_from_path("path") == job.job)
+    stamp = f"batch={batch_id}"
+
+    def log(status: str, message: str | None = None) -> None:
+        file_events(mine, batch_id, status, message).write.mode("append").parquet(f"{out.run_log}/{stamp}")
+
     try:
+        log(PROCESSING)
         result = run_load(files, job)
-        stamp = f"batch={batch_id}"
         result.report.write.mode("overwrite").parquet(f"{out.report}/{stamp}")
         result.delivered.write.mode("overwrite").parquet(f"{out.clean}/{stamp}")
-        mine = files.filter(job_from_path("path") == job.job)
         mine.select("path", archive_path().alias("archive_path"), "modified").write.mode("overwrite").parquet(
             f"{out.archived}/{stamp}"
         )
-        events = mine.select(
-            F.lit(batch_id).cast("long").alias("run_id"),
-            F.col("path").alias("process_id"),
-            F.lit("load").alias("logger"),
-            F.lit("file_arrival").alias("trigger_type"),
-            F.lit("SUCCESS").alias("return_status"),
-            F.lit(None).cast("string").alias("return_message"),
-            F.current_timestamp().cast("timestamp_ntz").alias("update_timestamp"),
-        )
-        events.write.mode("overwrite").parquet(f"{out.run_log}/{stamp}")
+        log(SUCCESS)
+    except Exception as error:
+        log(FAILURE, str(error))
+        raise
     finally:
         files.unpersist()
 
 
+def move_loaded(spark: SparkSession, out: IngestOutputs, batch_id: int, landing_root: str, archive_root: str) -> None:
+    """Move the files of a committed batch to the archive, keeping their paths below the landing folder.
+
+    Files that are gone were moved by an earlier attempt, so this can be repeated.
+    """
+    folder = f"{out.archived}/batch={batch_id}"
+    if not fs.exists(spark, folder):
+        return
+
+    def move(row) -> None:
+        below = row["path"].split("/", 1)[1]
+        if fs.exists(spark, f"{landing_root}/{below}"):
+            fs.rename(spark, f"{landing_root}/{below}", f"{archive_root}/{below}")
+
+    with ThreadPoolExecutor(16) as pool:  # metadata calls only
+        list(pool.map(move, spark.read.parquet(folder).select("path").toLocalIterator()))
+
+
+def load_landing_folder(
+    spark: SparkSession,
+    landing_root: str,
+    archive_root: str,
+    out: IngestOutputs,
+    job: LoadJob = LoadJob(),
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Load the job's files that have arrived in a folder, and archive each after its batch has committed.
+
+    A batch begins when the one before has committed, so it first moves that one's files; the last
+    batch's files are moved at the end. A batch cut short still finds its files when it is repeated.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        move_loaded(spark, out, batch_id - 1, landing_root, archive_root)
+        ingest_batch(batch, batch_id, out, job)
+
+    source = landing_file_stream(spark, landing_root, f"{job.job}_*", max_files_per_trigger)
+    writer = source.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(load)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    committed = [int(n) for n in fs.list_names(spark, f"{out.checkpoint}/commits") if n.isdigit()]
+    if committed:
+        move_loaded(spark, out, max(committed), landing_root, archive_root)
+
+
 def start_feed_ingest(source: DataFrame, out: IngestOutputs, job: LoadJob = LoadJob(), available_now: bool = True) -> StreamingQuery:
     """Start the load job on a file stream; ``availableNow`` drains what has arrived."""
     writer = source.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(
@@ -134,38 +191,42 @@ def start_feed_ingest(source: DataFrame, out: IngestOutputs, job: LoadJob = Load
     return writer.start()
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All batch folders of one output (empty when no batch has run)."""
-    from fundline.sinks import fs
-
-    if not fs.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).drop("batch")
+# jobs whose files share a layout; files of all other jobs are routed without a record count
+LAYOUTS = {
+    "header_line": ("eod_prices", "desk_codes"),
+    "header_on_line_3": ("fx_rates",),
+    "no_header": ("trade_blotter",),
+    "json_records": ("holdings_api",),
+    "other": (),
+}
+ROUTE_SCHEMA = "path string, app string, env string, records bigint, job string"
 
 
-def route_records(source: DataFrame) -> DataFrame:
-    """Per arriving file: app, env, job and its data-record count by feed layout."""
+def route_records(source: DataFrame, layout: str) -> DataFrame:
+    """App, env, job and data-record count of each arriving file of one layout."""
     job = job_from_path("path")
     lines = F.size(split_lines("content"))
-    records = (
-        F.when(job.isin("eod_prices", "desk_codes"), F.greatest(lines - 1, F.lit(0)))
-        .when(job == "fx_rates", F.greatest(lines - 3, F.lit(0)))
-        .when(job == "trade_blotter", lines)
-        .when(job == "holdings_api", F.json_array_length(F.get_json_object("content", "$.data")))
-        .cast("long")
-    )
-    return source.select(
-        "path", app_from_path("path").alias("app"), path_segment("path", 3).alias("env"), job.alias("job"), records.alias("records")
+    records = {
+        "header_line": F.greatest(lines - 1, F.lit(0)),
+        "header_on_line_3": F.greatest(lines - 3, F.lit(0)),
+        "no_header": lines,
+        "json_records": F.json_array_length(F.get_json_object("content", "$.data")),
+        "other": F.lit(None),
+    }[layout]
+    known = [name for names in LAYOUTS.values() for name in names]
+    mine = job.isin(*LAYOUTS[layout]) if LAYOUTS[layout] else F.coalesce(~job.isin(*known), F.lit(True))
+    return source.where(mine).select(
+        "path", app_from_path("path").alias("app"), path_segment("path", 3).alias("env"), records.cast("long").alias("records"), job.alias("job")
     )
 
 
-def start_routing(source: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write routed file records partitioned by job (file sink: exactly-once per file)."""
+def start_routing(source: DataFrame, layout: str, root: str, available_now: bool = True) -> StreamingQuery:
+    """Write the routed file records of one layout below ``root``, partitioned by job (each file once)."""
     writer = (
-        route_records(source)
+        route_records(source, layout)
         .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
+        .option("path", f"{root}/{layout}")
+        .option("checkpointLocation", f"{root}/_checkpoints/{layout}")
         .partitionBy("job")
         .outputMode("append")
     )
