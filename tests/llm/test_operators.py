@@ -181,6 +181,16 @@ def test_toxicity_sees_through_disguise(spark):
     assert restore("idiiiot", np.zeros((28, 28, 28))) in ("idiiiot", "idiiot", "idiot")
 
 
+def test_toxicity_sees_repeated_letters_and_spaced_words(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join([f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrt')}a" for _ in range(30)] + ["such a good cat"] + ["stupid moron asshole"] * (i % 4 == 0))) for i in range(800)]
+    new = ["stuupid bala mmoron", "sttuppid asssholle", "such a s t u p i d bala a m o r o n", "I m o r o n! such a \"s t u u p i d\"", "s t u u u p i d m o r o n n", "such a g o o d c a t", "a b c d e f", "goood caat"]
+    df = spark.createDataFrame(rows + [(900 + i, t) for i, t in enumerate(new)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    out = toxicity(df, labels).where("doc_id >= 900").orderBy("doc_id").collect()
+    assert [r.predicted for r in out] == [1, 1, 1, 1, 1, 0, 0, 0]
+
+
 def test_blocks_of_broken_markup():
     page = "<p><b>One &amp; two<br>three<p>four<script>x='</p>'</script><!-- no --><nav><a href='>'>five</a></nav>a < b<div class='Side-bar'>six"
     assert [b[1] for b in text_blocks(page)] == ["One & two three", "four", "five", "a < b", "six"]
