@@ -6,7 +6,7 @@ import html
 import re
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
     re.S | re.I,
 )
@@ -24,8 +24,9 @@ def text_blocks(page: str) -> list[Block]:
 
     A path holds the names of the open elements and the words of their class, id and role.
     Blocks end where a block-level element begins or ends. Character references are decoded
-    and white space becomes single spaces. Scripts, styles, comments and the page's head are
-    left out; elements that are never closed end with the element around them.
+    and white space becomes single spaces. Scripts, styles, comments and the title are
+    left out; elements that are never closed end with the element around them. The tags of the
+    head are passed over, as pages may leave out the one that ends it.
     """
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
@@ -49,7 +50,7 @@ def text_blocks(page: str) -> list[Block]:
                 linked += len(text)
         elif name is not None:
             name = name.lower()
-            if name in VOID:
+            if name in VOID or name == "head":
                 parts.append(" ")
             elif m[2]:
                 if name not in INLINE:

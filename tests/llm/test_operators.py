@@ -195,3 +195,10 @@ def test_blocks_of_broken_markup():
     page = "<p><b>One &amp; two<br>three<p>four<script>x='</p>'</script><!-- no --><nav><a href='>'>five</a></nav>a < b<div class='Side-bar'>six"
     assert [b[1] for b in text_blocks(page)] == ["One & two three", "four", "five", "a < b", "six"]
     assert text_blocks(page)[-1][0][-3:] == ("div", "side", "bar") and text_blocks("") == []
+
+
+@pytest.mark.parametrize("body", ["<body><article><p>Two", "<article><p>Two", "</head><body><article><p>Two"])
+def test_blocks_of_pages_with_an_open_head(body):
+    page = f"<html><head><meta charset=utf-8><title>One</title><style>p {{}}</style><link href=x>{body}</article>"
+    ((path, text, _),) = text_blocks(page)
+    assert text == "Two" and "head" not in path and path[-2:] == ("article", "p")
