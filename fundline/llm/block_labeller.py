@@ -185,6 +185,17 @@ def train(texts: list[str], seed: int = 7) -> Weights:
     return w
 
 
+def sample_texts(df: DataFrame, page: str = "html") -> list[str]:
+    """The distinct block texts of ``SAMPLE`` different whole pages.
+
+    The pages are chosen by their hashes alone, so no others reach the driver.
+    """
+    pages = df.where(F.length(page) > 0).select(F.xxhash64(page).alias("code"), F.col(page).alias("h"))
+    chosen = F.broadcast(pages.select("code").distinct().orderBy("code").limit(SAMPLE))
+    sample = pages.join(chosen, "code", "left_semi").dropDuplicates(["code"]).select("h").collect()
+    return sorted({b[1] for r in sample for b in text_blocks(r["h"])})
+
+
 def main_text(df: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:
     """``key, text``: the blocks of each page's article, joined by an empty line.
 
@@ -194,9 +205,7 @@ def main_text(df: DataFrame, key: str = "page_id", page: str = "html") -> DataFr
     """
     ship_package(df.sparkSession)
     kept = [c for c in (key, "url") if c in df.columns]
-    sample = df.where(F.length(page) > 0).select(F.left(page, F.lit(20_000)).alias("h")).orderBy(F.xxhash64("h"), "h").limit(SAMPLE).collect()
-    texts = sorted({b[1] for r in sample for b in text_blocks(r["h"])}) or ["Text."]
-    sent = df.sparkSession.sparkContext.broadcast(train(texts))
+    sent = df.sparkSession.sparkContext.broadcast(train(sample_texts(df, page) or ["Text."]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_page", 2_000_000):

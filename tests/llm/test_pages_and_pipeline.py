@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from fundline.llm.block_labeller import features, label, main_text, random_page, train
+from fundline.llm.block_labeller import SAMPLE, features, label, main_text, random_page, sample_texts, train
 
 TEXTS = [f"This is sentence {i} of a made-up page, and it says little." for i in range(60)] + ["Home", "More", "Sign up"]
 
@@ -25,6 +25,13 @@ def test_main_text_of_odd_pages(spark):
     assert out == {1: "Title\n\nSome text here.", 2: "", 3: "", None: "Title\n\nSome text here."}
 
 
+def test_sample_takes_whole_and_different_pages(spark):
+    long = "<p>" + "word " * 6000
+    rows = [(f"{long}<p>end {i}",) for i in range(5)] + [("<p>copy",)] * (2 * SAMPLE)
+    texts = sample_texts(spark.createDataFrame(rows, "html string"))
+    assert {t for t in texts if len(t) < 9} == {"copy", *(f"end {i}" for i in range(5))}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
