@@ -5,7 +5,8 @@ by its last letters), the class gives the word, by corpus counts. Baum-Welch tra
 on all training texts: tasks add up expected counts over windows of ``WINDOW`` words, Spark
 sums them, and only the sums, whose size the model fixes, reach the driver. The likelihood of
 a text is a product of one matrix per word and is taken exactly, however long the text: the
-products of all windows are formed side by side and then chained, rescaled at each step.
+products of all windows are formed side by side in double precision and then chained, and
+rescaled before they can get too small for it.
 
 Word counts grow with the corpus. The most frequent words are sent to all tasks; the others
 are looked up by a join.
@@ -112,19 +113,19 @@ class Model:
     def log10_likelihood(self, windows: np.ndarray, begins: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Exact log10 probability of each text's classes."""
         n, k = len(windows), STATES
-        emit = np.concatenate([self.emit.T, np.ones((1, k), np.float32)])
+        emit, move = np.concatenate([self.emit.T, np.ones((1, k))]), self.move.astype(float)
         logs = np.zeros(n)
         # a text's first word comes from the start distribution, without a transition
-        product = np.where(begins[:, None, None], np.eye(k, dtype=np.float32), self.move) * emit[windows[:, 0]][:, None, :]
+        product = np.where(begins[:, None, None], np.eye(k), move) * emit[windows[:, 0]][:, None, :]
         for t in range(1, WINDOW):
             rows = np.flatnonzero(windows[:, t] >= 0)  # past the end nothing changes
-            step = (product[rows].reshape(-1, k) @ self.move).reshape(-1, k, k) * emit[windows[rows, t]][:, None, :]
+            step = (product[rows].reshape(-1, k) @ move).reshape(-1, k, k) * emit[windows[rows, t]][:, None, :]
             if len(rows) == n:
                 product = step
             else:
                 product[rows] = step
-            if t % 8 == 7 or t == WINDOW - 1:
-                top = np.maximum(product.max(axis=(1, 2)), 1e-38)
+            if t % 4 == 3:  # a word of an unseen class has a probability of about 16 / tokens ** 2
+                top = product.max(axis=(1, 2))
                 logs += np.log10(top)
                 product = product / top[:, None, None]
         state = np.broadcast_to(self.start.astype(float), (len(first) - 1, k)).copy()

@@ -164,6 +164,20 @@ def test_likelihood_is_exact():
         assert g == pytest.approx(log, rel=1e-4)
 
 
+def test_likelihood_of_many_unseen_endings():
+    rng = np.random.default_rng(8)
+    k, c, tokens = hidden_markov.STATES, hidden_markov.CLASSES, 1e9
+    totals = np.where(np.arange(c) < c // 2, 2 * tokens / c, 0.0)
+    counts = [np.ones(2 * k), rng.random(k * k) * tokens / k**2, (rng.random((k, c)) * totals / k).ravel()]
+    model = hidden_markov.Model.of_counts(np.concatenate(counts), totals)
+    codes = np.concatenate([rng.integers(0, c // 2, 70), rng.integers(c // 2, c, 80), rng.integers(0, c // 2, 20)])
+    state, log = model.start.astype(float), 0.0
+    for t, x in enumerate(codes):
+        state = (state @ model.move.astype(float) if t else state) * model.emit[:, x]
+        log, state = log + np.log10(state.sum()), state / state.sum()
+    assert model.log10_likelihood(*hidden_markov._windows(codes, np.array([0, len(codes)])))[0] == pytest.approx(log, rel=1e-9)
+
+
 def test_scores_of_odd_and_no_texts(spark, docs):
     out = hidden_markov.score_texts(docs, F.col("doc_id") % 5 == 1)
     assert out.count() == docs.count() and out.where("score is null or isnan(score) or score > 0").count() == 0
