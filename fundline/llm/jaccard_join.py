@@ -10,13 +10,11 @@ Sets are then treated by size:
   each other among a set's ``SKETCH`` least hashes. Two linked sets have at most a quarter of
   their shingles apart, so some neighbours stay neighbours: always if the sets are no larger
   than the sketch, and otherwise but for a chance of about 1e-12. Lists keep passages
-  that many documents quote from bringing all of these together. Pairs in a list whose sketches
-  agree too little for a link are dropped; the rest is compared shingle by shingle.
+  that many documents quote from bringing all of these together.
 
 The boundary is the largest size for which the subsets cost less than list entries and
-comparison. Lists longer than ``LONG`` hold copies with edits, or texts that are mostly one
-quoted passage. They are compared set by set in blocks, which yields one edge per document that
-joins a group rather than one per pair.
+comparison. Each list is compared with its leader first, and only sets that are still in different
+groups then meet (``set_links``), so a group of n near copies gives about n links, not one per pair.
 """
 
 from __future__ import annotations
@@ -28,18 +26,15 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundline.llm.common import partitions, ship_package, slices, stored
-from fundline.llm.components import connected_components
-from fundline.llm.words import mix, shingle_hashes, word_hashes
+from fundline.llm.common import ship_package, slices, stored
+from fundline.llm.set_links import Likeness, equal_sets, linked_groups, set_reader, text_sets, with_components
+from fundline.llm.words import mix
 
 SKETCH = 50
 SURELY = 16  # common sketch entries that two linked sets have but for a chance of 1e-11
-LONG = 128
-BLOCK = 1024  # sets that are compared with as many others at a time
 COMPARISON = 16  # cost of comparing a set with a candidate, in list entries
 
 
@@ -64,12 +59,6 @@ def size_boundary() -> int:
 SMALL = size_boundary()
 
 
-def text_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
-    """Distinct shingle hashes of each text, ascending."""
-    grams, at = shingle_hashes(*word_hashes(texts), k)
-    return [np.unique(grams[at[i] : at[i + 1]]) for i in range(len(at) - 1)]
-
-
 def _sketches(df: DataFrame, k: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -79,172 +68,35 @@ def _sketches(df: DataFrame, k: int) -> DataFrame:
                     "id": batch["id"],
                     "n": pa.array([len(s) for s in sets], type=pa.int64()),
                     "digest": pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], type=pa.binary()),
-                    "low": pa.array([s[:SKETCH].tobytes() for s in sets], type=pa.binary()),
+                    "sketch": pa.array([s[:SKETCH].tobytes() for s in sets], type=pa.binary()),
                 }
             )
 
-    return df.mapInArrow(sketch, "id long, n long, digest binary, low binary")
+    return df.mapInArrow(sketch, "id long, n long, digest binary, sketch binary")
 
 
-def _subset_edges(reps: DataFrame) -> DataFrame:
+def _subset_links(reps: DataFrame) -> DataFrame:
     """Links among small sets. In a list, whoever links with anyone links with the smallest set."""
 
     def subsets(batches):
         for batch in batches:
             rows = []
-            for i, n, low in zip(*(batch[c].to_pylist() for c in ("id", "n", "low")), strict=True):
+            for i, n, low in zip(*(batch[c].to_pylist() for c in ("id", "n", "sketch")), strict=True):
                 s = np.frombuffer(low, dtype=np.uint64).tolist()
                 rows += [(blake2b(np.array(x, dtype=np.uint64).tobytes(), digest_size=16).digest(), i, n, c) for c in subset_sizes(n) for x in combinations(s, c)]
             if rows:
                 key, i, n, c = zip(*rows, strict=True)
                 yield pa.record_batch({"key": pa.array(key, type=pa.binary()), "id": pa.array(i), "n": pa.array(n), "c": pa.array(c, type=pa.int64())})
 
-    rows = reps.where(F.col("n").between(1, SMALL)).select("id", "n", "low").mapInArrow(subsets, "key binary, id long, n long, c long")
+    rows = reps.where(F.col("n").between(1, SMALL)).select("id", "n", "sketch").mapInArrow(subsets, "key binary, id long, n long, c long")
     first = rows.groupBy("key").agg(F.min(F.struct("n", "id")).alias("first"), F.count(F.lit(1)).alias("m")).where("m > 1")
     met = rows.join(first, "key").where((F.col("id") != F.col("first.id")) & (7 * F.col("c") >= 3 * (F.col("n") + F.col("first.n"))))
     return met.select(F.col("first.id").alias("a"), F.col("id").alias("b"))
 
 
-def _list_keys(reps: DataFrame) -> DataFrame:
-    """``key, id`` of the inverted lists that hold sets which can link with a large one."""
-
-    def keys(batches):
-        for batch in batches:
-            sizes = pc.binary_length(batch["low"]).to_numpy(zero_copy_only=False) // 8
-            if not sizes.sum():
-                continue
-            flat = np.frombuffer(b"".join(batch["low"].to_pylist()), dtype=np.uint64)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            near = np.flatnonzero(text[1:] == text[:-1])
-            key = mix(flat[near] * np.uint64(3) + flat[near + 1]).view(np.int64)
-            yield pa.record_batch({"key": key, "id": batch["id"].to_numpy()[text[near]]})
-
-    return reps.where(4 * F.col("n") >= 3 * (SMALL + 1)).select("id", "low").mapInArrow(keys, "key long, id long")
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of common entries of each pair of sketch rows (0 pads short ones)."""
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    return ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != 0)).sum(axis=1)
-
-
-def _short_list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of lists that arrive key by key; ``low`` has the sketches."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-        keys = held["key"].to_numpy()
-        whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last list may go on
-        yield from _pairs_of(held.slice(0, whole))
-        held = held.slice(whole)
-    if held is not None:
-        yield from _pairs_of(held)
-
-
-def _pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    if table.num_rows < 2:
-        return
-    keys, ids, n = (table[c].to_numpy() for c in ("key", "id", "n"))
-    low = np.zeros((len(ids), SKETCH), dtype=np.uint32)
-    for i, x in enumerate(table["low"].to_pylist()):
-        s = (np.frombuffer(x, dtype=np.uint64) >> np.uint64(8)).astype(np.uint32) | np.uint32(1)
-        low[i, : len(s)] = s
-    found = []
-    for d in range(1, LONG):
-        i = np.flatnonzero(keys[d:] == keys[:-d])
-        if not len(i):
-            break
-        near = 4 * np.minimum(n[i], n[i + d]) >= 3 * np.maximum(n[i], n[i + d])
-        i = i[near & (ids[i] != ids[i + d])]
-        found.append(np.stack([i, i + d], axis=1))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
-    a, b = np.minimum(ids[pairs[:, 0]], ids[pairs[:, 1]]), np.maximum(ids[pairs[:, 0]], ids[pairs[:, 1]])
-    _, first = np.unique(np.stack([a, b], axis=1), axis=0, return_index=True)
-    pairs, a, b = pairs[first], a[first], b[first]
-    for at in range(0, len(pairs), 20_000):
-        part = slice(at, at + 20_000)
-        i, j = pairs[part].T
-        keep = _common(low[i], low[j]) >= np.minimum(SURELY, -(-3 * (n[i] + n[j]) // 7))
-        yield pa.record_batch({"a": a[part][keep], "b": b[part][keep]})
-
-
-def _long_list_edges(lists: DataFrame, sets: DataFrame, known: DataFrame) -> DataFrame:
-    """Links within long lists: enough edges to hold each group together, none for other pairs.
-
-    ``known`` has components found before (``id, component``); what they join gets no edge again.
-    """
-    blocks = F.ceil(F.col("m") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rows = lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id")
-    rows = rows.join(sets, "id").join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"), "set")
-    rows = rows.repartition(partitions(lists.sparkSession), "key").sortWithinPartitions("key")
-
-    def link(batches):
-        key, ids, labels, held = None, [], [], []
-        for batch in batches:
-            for k, i, label, s in zip(*(batch[c].to_pylist() for c in ("key", "id", "label", "set")), strict=True):
-                if k != key:
-                    yield from _edges_of(ids, labels, held)
-                    key, ids, labels, held = k, [], [], []
-                ids.append(i)
-                labels.append(label)
-                held.append(np.frombuffer(s, dtype=np.uint64))
-        yield from _edges_of(ids, labels, held)
-
-    return rows.mapInArrow(link, "a long, b long")
-
-
-def _edges_of(ids: list[int], labels: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if len(set(labels)) < 2:
-        return
-    sizes = np.array([len(s) for s in sets])
-    flat = np.concatenate(sets)
-    text = np.repeat(np.arange(len(sets)), sizes)
-    _, code, count = np.unique(flat, return_inverse=True, return_counts=True)
-    keep = count[code] > 1
-    columns = np.cumsum(count > 1) - 1
-    code, text = columns[code[keep]], text[keep]
-    common = np.zeros((len(ids), len(ids)), dtype=np.float32)
-    for at in range(0, int(columns[-1]) + 1, 4096):
-        part = (code >= at) & (code < at + 4096)
-        has = np.zeros((len(ids), 4096), dtype=np.float32)
-        has[text[part], code[part] - at] = 1
-        common += has @ has.T
-    links = 7 * common >= 3 * (sizes[:, None] + sizes[None, :])
-    edges, label, free = [], np.array(labels), np.ones(len(ids), dtype=bool)
-    for i in range(len(ids)):  # one edge for each known component that a group gains
-        if not free[i]:
-            continue
-        free[i], todo = False, [i]
-        while todo:
-            x = todo.pop()
-            same = np.flatnonzero(free & (label == label[x]))
-            free[same] = False
-            new = np.flatnonzero(free & links[x])
-            free[new] = False
-            edges += [(ids[x], ids[new[j]]) for j in np.unique(label[new], return_index=True)[1]]
-            todo += [*same.tolist(), *new.tolist()]
-    if edges:
-        a, b = zip(*edges, strict=True)
-        yield pa.record_batch({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets link."""
-    left = sets.select(F.col("id").alias("a"), F.col("set").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("set").alias("sb"))
-
-    def check(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["sa"].to_pylist(), batch["sb"].to_pylist(), strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)]))
-                keep.append(7 * int((both[1:] == both[:-1]).sum()) >= 3 * len(both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
+def neighbour_keys(sketch: np.ndarray) -> np.ndarray:
+    """The inverted lists of a set: one for each two entries that follow each other in its sketch."""
+    return mix(sketch[:-1] * np.uint64(3) + sketch[1:]).view(np.int64)
 
 
 def similar_documents(df: DataFrame, k: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,38 +107,10 @@ def similar_documents(df: DataFrame, k: int = 5, key: str = "doc_id", text: str
     shingle. Null texts and texts without words link with nothing. Rows with a null key keep
     their count and have a null component. Other columns are ignored, repeated rows stay.
     """
-    spark = df.sparkSession
-    ship_package(spark)
+    ship_package(df.sparkSession)
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     all_rows = stored(_sketches(rows, k), "sketches")
-    some = all_rows.where("n > 0 and id is not null")
-    classes = some.groupBy("digest").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
-    firsts = some.select("id", "digest", "low").join(classes.select("digest", "rep", "n"), "digest").where("id = rep")
-    reps = stored(firsts.dropDuplicates(["id", "digest"]).select("id", "n", "low"), "representatives")
-
-    keys = stored(_list_keys(reps), "lists")
-    shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("m")).where("m > 1"), "shared-lists")
-    lists = stored(keys.join(shared, "key"), "list-rows")
-    short = lists.where(F.col("m") <= LONG).join(reps, "id").select("key", "id", "n", "low")
-    short = short.repartition(partitions(spark), "key").sortWithinPartitions("key")
-    pairs = stored(short.mapInArrow(_short_list_pairs, "a long, b long").distinct(), "pairs")
-
-    long = lists.where(F.col("m") > LONG)
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(long.select("id")).distinct()
-
-    def whole_sets(batches):
-        for batch in slices(batches, "text"):
-            yield pa.record_batch({"id": batch["id"], "set": pa.array([s.tobytes() for s in text_sets(batch["text"], k)], type=pa.binary())})
-
-    sets = stored(rows.join(wanted, "id", "left_semi").mapInArrow(whole_sets, "id long, set binary").dropDuplicates(["id"]), "sets")
-    edges = stored(_subset_edges(reps).union(_verified(pairs, sets)), "links")
-    found = connected_components(edges)
-    # a group shows in many lists: a few of these join most of it, the others need to add little
-    few = F.pmod(F.xxhash64("key"), F.lit(8)) == 0
-    for part in (few, ~few):
-        edges = edges.union(stored(_long_list_edges(long.where(part), sets, found), "links"))
-        found = connected_components(edges)
-    classes = classes.join(found, classes["rep"] == found["id"], "left").select("digest", F.coalesce("component", "rep").alias("component_id"))
-    out = all_rows.select("id", "n", "digest").join(classes, "digest", "left")
-    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), component).alias("component_id"))
+    equal = equal_sets(all_rows)
+    links = stored(_subset_links(equal), "links")
+    found = linked_groups(equal.where(4 * F.col("n") >= 3 * (SMALL + 1)), set_reader(rows, k), Likeness(3, 4, SURELY, neighbour_keys), links)
+    return with_components(all_rows, equal, found).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
