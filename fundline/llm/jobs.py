@@ -11,10 +11,13 @@ from fundline.llm.block_labeller import main_text
 from fundline.llm.common import read_table
 from fundline.llm.hidden_markov import score_texts
 from fundline.llm.jaccard_join import similar_documents
+from fundline.llm.lookup_clusters import cluster_vectors, integer_vectors
+from fundline.llm.manifest_tree import document_manifest
 from fundline.llm.maxscore import quantised, top_k
 from fundline.llm.mixing import mix_sources
 from fundline.llm.packing import pack_documents
 from fundline.llm.records import token_record_digests, write_token_records
+from fundline.llm.super_minhash import near_copies
 from fundline.llm.tokens import read_definition
 from fundline.llm.toxicity import toxicity
 
@@ -75,3 +78,20 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document under a model of four fifths of them."""
     return score_texts(read_table(spark, tables_dir, "documents"), held_out(5))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document among all that share four fifths of their 4-word shingles, and which one to keep."""
+    return near_copies(read_table(spark, tables_dir, "documents"), k=4)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """16 clusters of all usable vectors of 64 components, in steps of 1/64, after three rounds."""
+    vectors = integer_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 64, width=64)
+    return cluster_vectors(vectors, clusters=16, rounds=3, seed="1")
+
+
+def documents_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle digests and proofs of all documents, by language; a seventh is checked with a wrong length."""
+    seventh = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    return document_manifest(read_table(spark, tables_dir, "documents"), changed=seventh)
