@@ -6,12 +6,12 @@ whole sets. Work and links grow with the number of list entries, not with the pa
 
 1. Every list names its smallest id as its leader. Each set is compared with the leaders of its
    lists, and components are found. That joins most of any group of near copies.
-2. Only lists that still hold several components are read again. Sets of different components
-   whose sketches agree enough are compared whole, each pair in one of its common lists and in
-   blocks of bounded size. A block returns one link for each component that a group gains.
+2. The sets that share a leader form one group, whatever their lists. Only groups that still hold
+   several components are read again: sets of different components whose sketches agree enough
+   are compared whole, in blocks of bounded size. A block returns one link for each component that is gained.
 
-No link is lost: two sets that share a list are either in one component after the first step
-or compared in the second.
+No link is lost: two sets that share a list also share its leader, and are either in one component
+after the first step or compared in the second.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from fundline.llm.common import partitions, slices, stored
 from fundline.llm.components import connected_components
 from fundline.llm.words import shingle_hashes, word_hashes
 
-BLOCK = 512  # sets of a list that are compared with as many others in one go
+BLOCK = 1024  # sets that are compared with as many others in one go; large ones count more
+LARGE = 2000  # entries by which a set counts as one more
 
 
 @dataclass(frozen=True)
@@ -115,23 +116,21 @@ def to_first(pairs: DataFrame) -> DataFrame:
     return stars.select("a", "b").union(others)
 
 
-def _in_blocks(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """``key, list, id, label`` of lists with several components, long ones as pairs of blocks.
+def _in_blocks(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key, id, label`` of groups (``key, id``) with several components, large ones as pairs of blocks.
 
-    The sets in their leader's component are compared with the rest only. A long list of
+    The sets in their leader's component are compared with the rest only. A large group of
     copies with a few strangers so costs little more than its length.
     """
-    rows = lists.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("label"))
-    rest = F.col("label") != F.col("main")
-    sizes = rows.groupBy("key").agg(F.min_by("label", "id").alias("main"), F.count(F.lit(1)).alias("m"), F.min("label").alias("l"), F.max("label").alias("h"))
+    rows = groups.join(labels, "id").withColumn("w", 1 + F.col("n") / LARGE)
+    sizes = rows.groupBy("key").agg(F.min_by("label", "id").alias("main"), F.sum("w").alias("m"), F.min("label").alias("l"), F.max("label").alias("h"))
     mixed = rows.join(sizes.where("l <> h").select("key", "main", "m"), "key")
-    mixed = stored(mixed.withColumn("rest", rest), "mixed-lists")
-    short = mixed.where(F.col("m") <= 2 * BLOCK).select("key", F.col("key").alias("list"), "id", "label")
-    long = mixed.where(F.col("m") > 2 * BLOCK)
-    counts = long.groupBy("key").agg(F.ceil(F.count_if(~F.col("rest")) / BLOCK).alias("mains"), F.ceil(F.count_if("rest") / BLOCK).alias("rests"))
-    long = long.join(counts, "key")
-    own = F.pmod(F.xxhash64("id"), F.when(F.col("rest"), F.col("rests")).otherwise(F.col("mains")))
-    long = long.withColumn("own", own)
+    mixed = stored(mixed.withColumn("rest", F.col("label") != F.col("main")), "mixed-groups")
+    small = mixed.where(F.col("m") <= 2 * BLOCK).select("key", "id", "label")
+    large = mixed.where(F.col("m") > 2 * BLOCK)
+    mains, rests = (F.ceil(F.sum(F.when(F.col("rest") == r, F.col("w"))) / BLOCK) for r in (False, True))
+    large = large.join(large.groupBy("key").agg(mains.alias("mains"), rests.alias("rests")), "key")
+    large = large.withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("rest"), F.col("rests")).otherwise(F.col("mains"))))
 
     def upto(n: str):
         return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
@@ -140,10 +139,10 @@ def _in_blocks(lists: DataFrame, found: DataFrame) -> DataFrame:
     with_rest = F.transform(F.filter(upto("rests"), lambda i: i != F.col("own")), lambda i: F.xxhash64("key", F.lit("rest"), F.least(i, "own"), F.greatest(i, "own")))
     as_main = F.transform(upto("rests"), lambda i: F.xxhash64("key", F.lit("main"), "own", i))
     keys = F.when(F.col("rest"), F.concat(with_main, with_rest)).otherwise(as_main)
-    return short.union(long.select(F.explode(keys).alias("key"), F.col("key").alias("list"), "id", "label"))
+    return small.union(large.select(F.explode(keys).alias("key"), "id", "label"))
 
 
-def _per_list(rows: DataFrame, entries: DataFrame, kind: str, act: Callable, schema: str) -> DataFrame:
+def _per_group(rows: DataFrame, entries: DataFrame, kind: str, act: Callable, schema: str) -> DataFrame:
     """Apply ``act(table, sets)`` to the rows of each ``key`` that have several labels."""
     names = rows.columns
     rows = rows.join(entries, "id").select(*names, "entries")
@@ -192,16 +191,12 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _likely_members(likeness: Likeness) -> Callable:
-    """Picks the rows that may link with one of another component and don't meet it in a smaller list."""
+    """Picks the rows that may link with one of another component."""
 
     def members(rows: dict, sketches: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sizes, labels = np.array([len(s) for s in sketches]), rows["label"]
-        near = (_common(sketches) >= likeness.likely(sizes[:, None] + sizes[None, :])) & (labels[:, None] != labels[None, :])
-        some = np.flatnonzero(near.any(axis=1))
-        if len(some):
-            earlier = [k[k < rows["list"][0]] for k in (np.unique(likeness.keys(sketches[i])) for i in some)]
-            some = some[(near[np.ix_(some, some)] & (_common(earlier) == 0)).any(axis=1)]
-        if len(some):
+        some = ((_common(sketches) >= likeness.likely(sizes[:, None] + sizes[None, :])) & (labels[:, None] != labels[None, :])).any(axis=1)
+        if some.any():
             yield pa.record_batch({c: rows[c][some] for c in ("key", "id", "label")})
 
     return members
@@ -248,21 +243,22 @@ def list_entries(equal: DataFrame, likeness: Likeness) -> DataFrame:
 def linked_groups(equal: DataFrame, whole_sets: Callable[[DataFrame], DataFrame], likeness: Likeness, links: DataFrame | None = None) -> DataFrame:
     """``id, component`` (its smallest id) of every set that links with another.
 
-    ``equal`` has ``id, sketch``; ``whole_sets`` returns ``id, entries`` for the ids of a table.
+    ``equal`` has ``id, n, sketch``; ``whole_sets`` returns ``id, entries`` for the ids of a table.
     ``links`` (``a, b``) are known already.
     """
     lists = list_entries(equal, likeness)
     sketches = equal.select("id", F.col("sketch").alias("entries"))
     leaders = lists.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last").select("key", "a")
-    shared = stored(lists.join(leaders, "key").select("key", "id", "a"), "shared-lists")
-    pairs = stored(shared.where("id <> a").select("a", F.col("id").alias("b")).distinct(), "leader-pairs")
+    pairs = stored(lists.join(leaders, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "leader-pairs")
     likely = stored(linked_pairs(pairs, sketches, likeness.sketch_type, likeness.likely), "likely-pairs")
     sets = stored(whole_sets(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()), "sets")
     first = to_first(stored(linked_pairs(likely, sets, "uint64", likeness.least), "leader-links"))
     edges = stored(first if links is None else first.union(links), "links")
     found = connected_components(edges)
-    members = _per_list(_in_blocks(shared.select("key", "id"), found), sketches, likeness.sketch_type, _likely_members(likeness), "key long, id long, label long")
+    groups = pairs.select(F.col("a").alias("key"), F.col("b").alias("id")).union(pairs.select("a", "a").distinct())
+    labels = equal.select("id", "n").join(found, "id", "left").select("id", "n", F.coalesce("component", "id").alias("label"))
+    members = _per_group(_in_blocks(groups, labels), sketches, likeness.sketch_type, _likely_members(likeness), "key long, id long, label long")
     members = stored(members, "likely-members")
     sets = whole_sets(members.select("id").distinct())
-    more = stored(_per_list(members, sets, "uint64", _new_links(likeness), "a long, b long"), "links")
+    more = stored(_per_group(members, sets, "uint64", _new_links(likeness), "a long, b long"), "links")
     return found if more.isEmpty() else connected_components(edges.union(more))
