@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
-_TURN = r"(?s)<s>((?:[^\[]|\[\\)*)\[(INST|REPLY)\]((?:[^\[<]|[\[<]\\)*+)(?:\[/INST\]|</s>)"
+_TURN = r"(?s)<s>((?:[^\[]|\[\\)*+)\[(INST|REPLY)\]((?:[^\[<]|[\[<]\\)*+)(?:\[/INST\]|</s>)"
 
 
 def escape(text: Column) -> Column:
