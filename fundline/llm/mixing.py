@@ -98,10 +98,46 @@ def mix_sources(
     words have size 0 and are taken with the others; a null source is a source. An empty
     table gives an empty result. Other columns are ignored, whatever their names.
     """
+    docs, plan = _planned(df, weights, share, most, key, text, source)
+    out = docs.join(plan, "_src").withColumn("copies", _copies(most))
+    return out.select(F.col("_id").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def draw_mix(
+    df: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    most: int = 2,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The rows of ``df`` as often as the mix takes them (see ``mix_sources``), with their own columns.
+
+    Each row is decided where it lies, from the plan of its source; nothing is joined by key, so null and
+    repeated keys are rows like others.
+    """
+    _, plan = _planned(df, weights, share, most, key, text, source)
+    rows = _hashed(df, key, text, source, F.struct("*").alias("_row"))
+    taken = rows.join(plan, "_src").withColumn("_n", _copies(most)).where("_n > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("_n")))).select("_row.*")
+
+
+def _hashed(df: DataFrame, key: str, text: str, source: str, *more: Column) -> DataFrame:
     hashed = F.xxhash64(F.col(key), F.col(text))
-    rows = df.select(F.col(key).alias("_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), hashed.alias("_hash"))
-    rows = rows.withColumn("_src", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    docs = stored(rows.withColumn("_key", F.lpad(F.lower(F.hex("_hash")), 16, "0")), "mixing")
+    src = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
+    return df.select(*more, src.alias("_src"), hashed.alias("_hash"), F.lpad(F.lower(F.hex(hashed)), 16, "0").alias("_key"))
+
+
+def _copies(most: int) -> Column:
+    again = (F.col("_key") < F.col("_at")) | ((F.col("_key") == F.col("_at")) & F.col("_with"))
+    return F.least(F.col("_rounds") + F.coalesce(again, F.lit(False)).cast("int"), F.lit(most)).cast("int")
+
+
+def _planned(df: DataFrame, weights: Sequence[float], share: float, most: int, key: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """Sizes and hashes of all rows, and the plan of each source."""
+    docs = _hashed(df, key, text, source, F.col(key).alias("_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    docs = stored(docs, "mixing")
 
     sizes = docs.groupBy("_src").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes.select("source", "source_size"), weights, share, most)
@@ -111,8 +147,4 @@ def mix_sources(
     targets = stored(targets, "mixing-targets")  # one row per source
 
     found = _thresholds(docs, targets.select("_src", "_budget"))
-    plan = targets.join(found, "_src", "left").drop("source", "_budget")
-    again = (F.col("_key") < F.col("_at")) | ((F.col("_key") == F.col("_at")) & F.col("_with"))
-    copies = F.least(F.col("_rounds") + F.coalesce(again, F.lit(False)).cast("int"), F.lit(most)).cast("int")
-    out = docs.join(broadcast_if_small(plan), "_src").withColumn("copies", copies)
-    return out.select(F.col("_id").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return docs, broadcast_if_small(targets.join(found, "_src", "left").drop("source", "_budget"))

@@ -216,3 +216,19 @@ def test_blocks_of_pages_with_an_open_head(body):
     page = f"<html><head><meta charset=utf-8><title>One</title><style>p {{}}</style><link href=x>{body}</article>"
     ((path, text, _),) = text_blocks(page)
     assert text == "Two" and "head" not in path and path[-2:] == ("article", "p")
+
+
+def test_toxicity_sees_joined_and_marked_words(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join([f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrt')}a" for _ in range(30)] + ["idiot moron"] * (i % 4 == 0))) for i in range(800)]
+    new = ["@idiot bala @moron", "you-idiot bala total/moron", "you,idiot a-moron", "@bala you-cela", "bala/cela (dita) $bola"]
+    df = spark.createDataFrame(rows + [(900 + i, t) for i, t in enumerate(new)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    assert [r.predicted for r in toxicity(df, labels).where("doc_id >= 900").orderBy("doc_id").collect()] == [1, 1, 1, 0, 0]
+
+
+def test_long_roles_come_back_whole(spark):
+    role = "r" * 20_000
+    messages = spark.createDataFrame([(1, 0, role, "text" * 5000)], "conv_id long, place long, role string, text string")
+    (turn,) = chat_events.format_conversations(messages).select(chat_events.read_turns(F.col("formatted")).alias("t")).first().t
+    assert tuple(turn) == (role, "text" * 5000)

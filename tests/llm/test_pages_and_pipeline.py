@@ -41,3 +41,23 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
         after = docs.count()
         assert docs.columns == columns and 0 < after < before, name
         before = after
+
+
+def test_pipeline_stages_tell_rows_without_own_ids_apart(spark, tmp_dir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(21)
+    words = [f"{a}{b}{c}a" for a in "bcdfg" for b in "aeiou" for c in "lmnrt"]
+    rows = [(i, " ".join(rng.choices(words, k=30)) + " idiot moron" * (i % 4 == 0), "s", 7) for i in range(800)]
+    clean, bad = " ".join(rng.choices(words, k=40)), "bala cela idiot moron"
+    odd = [(None, bad, "s", 7), (None, clean, "s", 7), (1, bad, None, 7), (1, clean + " end", None, 7), (2000, None, "s", None), (2001, "", "s", 7)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string, copies int")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["toxicity"](spark, docs, tmp_dir)
+    texts = [r.text for r in kept.where("doc_id is null or doc_id in (1, 2000, 2001)").collect()]
+    assert kept.columns == docs.columns and sorted(texts, key=str) == sorted([rows[1][1], clean, clean + " end", None, ""], key=str)
+    one = stages["near_duplicates"](spark, kept, tmp_dir)
+    assert one.columns == docs.columns and one.count() == kept.count() - 1 and one.where("text like '%idiot%'").isEmpty()
+    mixed = stages["source_mix"](spark, one, tmp_dir)
+    counts = [r["count"] for r in mixed.groupBy("doc_id", "text").count().collect()]
+    assert mixed.columns == docs.columns and max(counts) == 2 and mixed.exceptAll(one.unionAll(one)).isEmpty()
