@@ -5,7 +5,7 @@ written as Parquet and read back as the next stage's documents. All but the last
 columns of ``documents``.
 
 1. toxicity: toxic documents go; labels of the folder teach the scorer.
-2. near_duplicates: of each group of near copies the document with the smallest id stays.
+2. near_duplicates: of each group of near copies one document stays.
 3. source_mix: sources are brought to their target weights; a document may occur twice.
 4. packing: what is left becomes sequences of 2048 tokens.
 """
@@ -18,29 +18,30 @@ from pyspark.sql import functions as F
 from fundline.llm.common import read_table, stored
 from fundline.llm.jaccard_join import similar_documents
 from fundline.llm.jobs import word_vocabulary
-from fundline.llm.mixing import mix_sources
+from fundline.llm.mixing import draw_mix
 from fundline.llm.packing import pack_documents
-from fundline.llm.toxicity import toxicity
+from fundline.llm.toxicity import clean_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't predicted to be toxic."""
-    toxic = toxicity(docs, read_table(spark, tables_dir, "labels")).where("predicted = 1")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return clean_rows(docs, read_table(spark, tables_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group; documents without an id or without words stay."""
-    groups = similar_documents(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group; documents without words stay.
+
+    Rows are numbered for the purpose, so those with null or repeated ids are told apart.
+    """
+    row = "_" * max(len(c) + 1 for c in docs.columns)  # longer than any name
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows, key=row)
+    return rows.join(groups.where(F.col(row) != F.col("component_id")).select(row), row, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it; documents that it leaves out go."""
-    copies = mix_sources(docs).select("doc_id", "copies").dropDuplicates(["doc_id"])
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
-    return taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return draw_mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
