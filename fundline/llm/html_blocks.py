@@ -6,12 +6,13 @@ import html
 import re
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title)\b[^<>]*>.*?(?:</\1\s*>|$)|<[!?][^<>]*>"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+UNSEEN = frozenset(("img", "wbr"))  # may stand inside a word
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
@@ -25,7 +26,7 @@ def text_blocks(page: str) -> list[Block]:
     A path holds the names of the open elements and the words of their class, id and role.
     Blocks end where a block-level element begins or ends. Character references are decoded
     and white space becomes single spaces. Scripts, styles, comments and the title are
-    left out; elements that are never closed end with the element around them. The tags of the
+    left out; a tag that another one begins in is text; elements that are never closed end with the element around them. The tags of the
     head are passed over, as pages may leave out the one that ends it.
     """
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -50,6 +51,8 @@ def text_blocks(page: str) -> list[Block]:
                 linked += len(text)
         elif name is not None:
             name = name.lower()
+            if name in UNSEEN:
+                continue
             if name in VOID or name == "head":
                 parts.append(" ")
             elif m[2]:

@@ -6,6 +6,7 @@ All texts here are made up for the tests, damaged and abusive ones included.
 import os
 import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -232,3 +233,14 @@ def test_long_roles_come_back_whole(spark):
     messages = spark.createDataFrame([(1, 0, role, "text" * 5000)], "conv_id long, place long, role string, text string")
     (turn,) = chat_events.format_conversations(messages).select(chat_events.read_turns(F.col("formatted")).alias("t")).first().t
     assert tuple(turn) == (role, "text" * 5000)
+
+
+def test_blocks_of_unclosed_tags_take_linear_time():
+    for piece in ("<a ", "<a b='", "<!x ", "<script "):
+        start = time.process_time()
+        text_blocks(piece * 60_000)
+        assert time.process_time() - start < 5
+
+
+def test_marks_inside_words_add_no_space():
+    assert [b[1] for b in text_blocks("<p>super<wbr>cali<img src=x>fragi<br>two")] == ["supercalifragi two"]
