@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundline.functions.columns import file_name, job_from_path
+from fundline.operators.sizing import broadcast_if_small
 
 # Null tokens of the extract job: the empty field plus the pandas default NA strings.
 DEFAULT_NULL_TOKENS = (
@@ -276,6 +277,46 @@ def apply_declared_types_per_file(
     return TypedRead(good, failures)
 
 
+@dataclass(frozen=True)
+class FallbackRead:
+    """Rows of typed files and of files read as text, and what was lost on the way."""
+
+    rows: DataFrame
+    as_text: DataFrame
+    lost_dates: DataFrame
+    failures: DataFrame
+
+
+def typed_or_text_per_file(rows: DataFrame, specs: Sequence[ColumnSpec], text_columns: Sequence[str]) -> FallbackRead:
+    """Read a file as text if an integer in it is beyond 64 bits, and by its declared types otherwise.
+
+    ``rows`` has ``path, line_no`` and text columns; values keep their text in either case, but for dates,
+    which are parsed. In a file read as text a bad date is null and listed in ``lost_dates`` with its line. Any other
+    file fails as a whole if a value doesn't fit its type; ``failures`` has its first such line and column. The
+    choice is one row per file, joined back to the rows, so a large file isn't gathered in one task.
+    """
+    out, bad, too_large, lost = [], [], [], []
+    for pos, (spec, name) in enumerate(zip(specs, text_columns, strict=True)):
+        value = F.col(f"`{name}`")
+        parsed, fits = typed_value(value, spec.dtype)
+        kind = spark_type(spec.dtype)
+        out.append((parsed if kind == "timestamp_ntz" else value).alias(spec.name))
+        bad.append(F.when(~fits, F.struct("line_no", F.lit(pos).alias("pos"), F.lit(spec.name).alias("column_name"))))
+        if kind in ("int", "bigint"):
+            too_large.append(F.coalesce(integer_overflow(value), F.lit(False)))
+        if kind == "timestamp_ntz":
+            lost.append(F.when(~fits, F.struct(F.lit(spec.name).alias("column_name"), value.alias("value"))))
+    read = rows.select("path", "line_no", *out, F.array_min(F.array_compact(F.array(*bad))).alias("_bad"), F.array_compact(F.array(*lost)).alias("_lost"), F.exists(F.array(F.lit(False), *too_large), lambda x: x).alias("_large"))
+    files = broadcast_if_small(read.groupBy("path").agg(F.max("_large").alias("fallback"), F.min("_bad").alias("first")))
+    chosen = read.join(files.select("path", "fallback", F.col("first").isNotNull().alias("_fails")), "path")
+    return FallbackRead(
+        chosen.where(F.col("fallback") | ~F.col("_fails")).select("path", "line_no", "fallback", *[s.name for s in specs]),
+        files.where("fallback").select("path"),
+        chosen.where("fallback").select("path", "line_no", F.inline("_lost")),
+        files.where(~F.col("fallback") & F.col("first").isNotNull()).select("path", "first.line_no", "first.column_name"),
+    )
+
+
 def apply_declared_types_strict(df: DataFrame, specs: dict[str, str]) -> DataFrame:
     """Convert the named text columns to their declared types; a bad value fails the job."""
     out = []
