@@ -32,7 +32,8 @@ def load_files(files: DataFrame, out_root: str, job: LoadJob = LoadJob()) -> Dat
     """Validate and load a job's files into ``out_root``; returns the delivered rows.
 
     Files are archived only after their rows were written. The run is logged as PROCESSING,
-    then as SUCCESS, or as FAILURE with the error.
+    then as SUCCESS, or as FAILURE with the error. At severity 3 a file with a violation is neither delivered
+    nor archived, and once the others are, the load fails with its name.
     """
     with logged_run(files.sparkSession, f"{out_root}/run_log", job.job, "load"):
         result = run_load(files, job)
@@ -40,7 +41,12 @@ def load_files(files: DataFrame, out_root: str, job: LoadJob = LoadJob()) -> Dat
         quality.flagged_rows(result.flagged).write.parquet(f"{out_root}/aside")
         delivered = write_and_read(result.delivered, f"{out_root}/delivered")
         loaded = files_of_job(files, job.job)
+        if job.severity == 3:
+            aborted = write_and_read(quality.group_verdicts(result.flagged).where("aborted"), f"{out_root}/aborted")
+            loaded = loaded.join(aborted.select("path"), "path", "left_anti")
         loaded.select("path", archive_name("path", "modified").alias("archive_name"), "content").write.parquet(f"{out_root}/archive")
+        if job.severity == 3:
+            quality.raise_if_aborted(aborted)
     return delivered
 
 
@@ -84,7 +90,7 @@ def checked_price_files(spark: SparkSession, tables_dir: str, out_root: str | No
     )
     verdicts = write_and_read(verdicts, f"{out_root}/verdicts")
     message = F.concat(F.lit("validation failed: "), F.col("report_rows").cast("string"), F.lit(" violations in "), "path")
-    values = (F.lit(new_run_id()), F.lit(LoadJob().job), F.lit("load"), F.lit("batch"), F.lit(FAILURE), message, F.current_timestamp())
+    values = (F.xxhash64(F.lit(new_run_id()), "path"), F.lit(LoadJob().job), F.lit("load"), F.lit("batch"), F.lit(FAILURE), message, F.current_timestamp())
     fields = spark.createDataFrame([], RUN_LOG_SCHEMA).schema.fields
     failures = verdicts.where("aborted").select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, fields, strict=True)])
     failures.write.parquet(f"{out_root}/run_log")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundline.functions.columns import job_from_path
 from fundline.session import work_dir
 from fundline.sources.delimited import split_lines
-from fundline.streaming import ingest
+from fundline.streaming import ingest, latest_prices
 
 
 def _drain(query) -> None:
@@ -77,3 +77,10 @@ def streamed_price_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streamed_price_load(spark, tables_dir).select(
         "feed_name", "path", "line_no", "inst_code", "price_date", "close_price", "currency", "source", "volume"
     ).withColumn("line_no", F.col("line_no").cast("long"))
+
+
+def streamed_latest_prices(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The latest price of every instrument after all price files have arrived."""
+    root = work_dir(spark, "stream_prices")
+    _drain(latest_prices.start_latest_prices(ingest.table_file_stream(spark, tables_dir, "feed_files", max_files_per_trigger), root))
+    return latest_prices.latest_prices(spark, root)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundline.functions.columns import app_from_path, job_from_path, path_segment
-from fundline.operators import audit
+from fundline.operators import audit, quality
 from fundline.operators.windows import latest_per_key
 from fundline.plans.feeds import LoadJob, run_load
 from fundline.sinks import fs
@@ -113,24 +113,30 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: IngestOutputs, job: LoadJ
     """Load one micro-batch of files: report, clean rows, archive records, run status.
 
     Every file is a run of its own, logged as PROCESSING and then as SUCCESS or FAILURE. The
-    log is only added to, so it also shows attempts that failed.
+    log is only added to, so it also shows attempts that failed. At severity 3 a file with a violation is a
+    failed run: it is neither delivered nor archived, and the stream goes on.
     """
     files = batch.select("path", "modified", "content").persist()
     mine = files.filter(job_from_path("path") == job.job)
     stamp = f"batch={batch_id}"
 
-    def log(status: str, message: str | None = None) -> None:
-        file_events(mine, batch_id, status, message).write.mode("append").parquet(f"{out.run_log}/{stamp}")
+    def log(status: str, message: str | None = None, of: DataFrame = mine) -> None:
+        file_events(of, batch_id, status, message).write.mode("append").parquet(f"{out.run_log}/{stamp}")
 
     try:
         log(PROCESSING)
         result = run_load(files, job)
         result.report.write.mode("overwrite").parquet(f"{out.report}/{stamp}")
         result.delivered.write.mode("overwrite").parquet(f"{out.clean}/{stamp}")
-        mine.select("path", archive_path().alias("archive_path"), "modified").write.mode("overwrite").parquet(
+        loaded = mine
+        if job.severity == 3:
+            aborted = quality.group_verdicts(result.flagged).where("aborted").select("path")
+            loaded = mine.join(aborted, "path", "left_anti")
+            log(FAILURE, "validation failed", mine.join(aborted, "path", "left_semi"))
+        loaded.select("path", archive_path().alias("archive_path"), "modified").write.mode("overwrite").parquet(
             f"{out.archived}/{stamp}"
         )
-        log(SUCCESS)
+        log(SUCCESS, None, loaded)
     except Exception as error:
         log(FAILURE, str(error))
         raise
