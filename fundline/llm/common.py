@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -35,6 +36,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that Python, numpy and Arrow have freed back to the system.
+
+    Python workers are reused from stage to stage, and would otherwise keep what their largest batch once took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``size`` bytes of ``column`` (one row at least)."""
     import numpy as np
@@ -50,3 +62,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 4_000_000
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        release_memory()

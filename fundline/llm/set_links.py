@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from fundline.llm.common import partitions, slices, stored
 from fundline.llm.components import connected_components
 from fundline.llm.words import shingle_hashes, word_hashes
+from fundline.operators.sizing import broadcast_if_small
 
 BLOCK = 1024  # sets that are compared with as many others in one go; large ones count more
 LARGE = 2000  # entries by which a set counts as one more
@@ -66,10 +67,11 @@ def set_reader(rows: DataFrame, k: int) -> Callable[[DataFrame], DataFrame]:
     """A function that returns ``id, entries`` (the whole sets) for the ids of a table, from ``id, text``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1_000_000):
             yield pa.record_batch({"id": batch["id"], "entries": pa.array([s.tobytes() for s in text_sets(batch["text"], k)], type=pa.binary())})
 
-    return lambda ids: rows.join(ids, "id", "left_semi").mapInArrow(read, "id long, entries binary").dropDuplicates(["id"])
+    # few sets are read again as a rule; sent to all tasks, their ids spare the texts a shuffle
+    return lambda ids: rows.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(read, "id long, entries binary").dropDuplicates(["id"])
 
 
 def equal_sets(rows: DataFrame) -> DataFrame:
