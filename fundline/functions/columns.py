@@ -129,3 +129,12 @@ def xml_escape(value: ColumnOrName) -> Column:
 def plain_text(value: ColumnOrName) -> Column:
     """Number or date as text in plain notation (decimals keep their scale)."""
     return _c(value).cast("string")
+
+
+def exact_amount(quantity: Column, price: Column, narrow: str = "decimal(19,4)") -> Column:
+    """``quantity * price`` to two places, half away from zero.
+
+    A decimal product of over 38 digits loses places before it is rounded, which can tip a half. So quantities that fit ``narrow``
+    (its digits and those of ``price`` are at most 37) are multiplied exactly; only larger ones are rounded twice.
+    """
+    return F.coalesce(F.round(quantity.try_cast(narrow) * price, 2), F.round(quantity * price, 2)).cast("decimal(38,2)")

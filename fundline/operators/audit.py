@@ -70,6 +70,13 @@ def finish_state(agg: DataFrame) -> DataFrame:
     )
 
 
+def merge_run_states(parts: DataFrame) -> DataFrame:
+    """One row per run from aggregates of parts of its events, however they were parted."""
+    return parts.groupBy("run_id").agg(
+        F.max("_last").alias("_last"), F.min("started_at").alias("started_at"), F.max("updated_at").alias("updated_at"), F.sum("events").alias("events")
+    )
+
+
 def run_states(events: DataFrame) -> DataFrame:
     """One row per run_id with its current status, message and event span."""
     return finish_state(events.groupBy("run_id").agg(*run_state_aggregates()))
@@ -83,11 +90,6 @@ def latest_run_per_job(states: DataFrame) -> DataFrame:
     return latest.select("process_id", "logger", "run_id", "status", "started_at", "updated_at")
 
 
-def status_event(run_id: int, process_id: str, logger: str, trigger_type: str, status: str, message: str | None, ts) -> tuple:
-    """One event row in the run-log layout (used by jobs that log their own runs)."""
-    return (run_id, process_id, logger, trigger_type, status, message, ts)
-
-
 RUN_LOG_SCHEMA = (
     "run_id bigint, process_id string, logger string, trigger_type string, "
     "return_status string, return_message string, update_timestamp timestamp_ntz"

@@ -17,7 +17,8 @@ from fundline.plans.feed_jobs import price_text_rows, price_typed_read
 from fundline.plans.feeds import LoadJob, run_load
 from fundline.session import work_dir
 from fundline.sinks.runlog import FAILURE, logged_run, new_run_id
-from fundline.sources.delimited import files_of_job
+from fundline.sources.delimited import DelimitedFormat, files_of_job
+from fundline.sources.line_files import read_large_files
 from fundline.sources.tables import Tables
 
 PRICE_KEY = [quality.PrimaryKey(("inst_code",))]
@@ -102,3 +103,27 @@ def typed_price_rows(spark: SparkSession, tables_dir: str, out_root: str | None
     read = price_typed_read(spark, tables_dir)
     read.failures.write.parquet(f"{out_root or work_dir(spark, 'price_typed')}/failed")
     return read.rows
+
+
+LEDGER_FORMAT = DelimitedFormat(sep="|", header_line=2)
+LEDGER_TYPES = {
+    "id": "bigint",
+    "applied_id": "bigint",
+    "fund": "string",
+    "instrument_id": "bigint",
+    "number": "string",
+    "type": "string",
+    "status": "string",
+    "issuer": "string",
+    "trade_date": "date",
+    "settlement_date": "date",
+    "gross_amount": "decimal(18,2)",
+    "unit_price": "decimal(18,6)",
+    "settlement_ccy": "string",
+}
+
+
+def load_ledger_export(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions of a ledger export with their line numbers; the file may be far larger than a task can read."""
+    rows = read_large_files(spark, path, LEDGER_FORMAT)
+    return rows.select("line_no", *[F.col(c).cast(t) for c, t in LEDGER_TYPES.items()])

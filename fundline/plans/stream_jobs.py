@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fundline.functions.columns import job_from_path
 from fundline.session import work_dir
 from fundline.sources.delimited import split_lines
-from fundline.streaming import ingest, latest_prices
+from fundline.sources.tables import Tables
+from fundline.streaming import ingest, latest_prices, run_status
 
 
 def _drain(query) -> None:
@@ -69,8 +70,17 @@ def streamed_run_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run states kept current from the stream of status events."""
     root = work_dir(spark, "stream_runs")
     events = ingest.table_file_stream(spark, tables_dir, "run_log")
-    _drain(ingest.start_run_status(events, f"{root}/states", f"{root}/_checkpoint"))
-    return ingest.current_run_states(spark, f"{root}/states")
+    _drain(run_status.start_run_status(events, root))
+    return run_status.current_run_states(spark, root)
+
+
+def compacted_run_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run states of a log that arrived day by day, after the stored days were merged into one set."""
+    root = work_dir(spark, "run_states")
+    events = Tables(spark, tables_dir).run_log
+    run_status.store_days(events, root)
+    run_status.compact_run_states(spark, root)
+    return run_status.current_run_states(spark, root)
 
 
 def streamed_price_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

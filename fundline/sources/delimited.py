@@ -112,13 +112,12 @@ def header_names(files: DataFrame, fmt: DelimitedFormat) -> list[str]:
     """
     if fmt.header_line is None:
         raise ValueError("headerless format has no header names")
-    headers = (
-        files.select(F.try_element_at(split_lines("content"), F.lit(fmt.header_line + 1)).alias("h"))
-        .filter(F.col("h").isNotNull())
-        .distinct()
-        .limit(2)
-        .collect()
-    )
+    return agreed_header(files.select(F.try_element_at(split_lines("content"), F.lit(fmt.header_line + 1)).alias("h")), fmt)
+
+
+def agreed_header(lines: DataFrame, fmt: DelimitedFormat) -> list[str]:
+    """Column names from the header lines of files, one in each row (``h``), which must be the same."""
+    headers = lines.filter(F.col("h").isNotNull()).distinct().limit(2).collect()
     if not headers:
         raise ValueError("no file has a header line; declare the columns")
     if len(headers) > 1:
@@ -179,8 +178,11 @@ def read_delimited(
             columns = [str(i) for i in range(headerless_width(files, fmt))]
         else:
             columns = header_names(files, fmt)
-    columns = list(columns)
-    lines = file_lines(files, keep)
+    return parse_lines(file_lines(files, keep), fmt, list(columns), keep)
+
+
+def parse_lines(lines: DataFrame, fmt: DelimitedFormat, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Text fields of the data lines among ``path, *keep, line_no, line``."""
     if fmt.header_line is not None:
         lines = lines.filter(F.col("line_no") > fmt.header_line)
     parsed = lines.select("path", *keep, "line_no", parse_fields(F.col("line"), len(columns), fmt.sep).alias("_r"))

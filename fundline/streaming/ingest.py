@@ -1,4 +1,4 @@
-"""The load job and run status on Structured Streaming.
+"""The load job and file routing on Structured Streaming.
 
 Sources are files as they arrive: either a landing folder (one row per file, read
 whole) or a table of files that grows by appended Parquet parts. Each micro-batch
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundline.functions.columns import app_from_path, job_from_path, path_segment
-from fundline.operators import audit, quality
-from fundline.operators.windows import latest_per_key
+from fundline.operators import quality
 from fundline.plans.feeds import LoadJob, run_load
 from fundline.sinks import fs
 from fundline.sinks.runlog import FAILURE, PROCESSING, SUCCESS
@@ -238,33 +237,3 @@ def start_routing(source: DataFrame, layout: str, root: str, available_now: bool
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def run_state_updates(events: DataFrame) -> DataFrame:
-    """Streaming aggregation of run events into run states (state kept across batches)."""
-    return events.groupBy("run_id").agg(*audit.run_state_aggregates())
-
-
-def start_run_status(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep run states current: each batch writes the runs it changed to ``batch=<id>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        audit.finish_state(batch).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{output}/batch={batch_id}"
-        )
-
-    writer = (
-        run_state_updates(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def current_run_states(spark: SparkSession, output: str) -> DataFrame:
-    """The newest written state of every run (later batches win)."""
-    states = spark.read.parquet(output)
-    latest = latest_per_key(states, ["run_id"], [F.col("_batch").desc()])
-    return latest.select(*audit.STATE_COLUMNS)

@@ -8,7 +8,9 @@ compaction, and reading costs no more after many batches than after few.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,11 @@ class KeyedStore:
     root: str
     merge: Callable[[DataFrame], DataFrame]
 
-    def _complete(self, spark: SparkSession, kind: str) -> list[int]:
-        names = fs.list_names(spark, f"{self.root}/{kind}")
-        return sorted(int(n) for n in names if n.isdigit() and fs.exists(spark, f"{self.root}/{kind}/{n}/{COMPLETE}"))
+    def _numbers(self, spark: SparkSession, kind: str) -> list[int]:
+        return sorted(int(n) for n in fs.list_names(spark, f"{self.root}/{kind}") if n.isdigit())
+
+    def _is_complete(self, spark: SparkSession, kind: str, number: int) -> bool:
+        return fs.exists(spark, f"{self.root}/{kind}/{number}/{COMPLETE}")
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is there already. Batches arrive in the order of their numbers."""
@@ -35,10 +39,33 @@ class KeyedStore:
         if not fs.exists(rows.sparkSession, f"{folder}/{COMPLETE}"):
             self.merge(rows).write.mode("overwrite").parquet(folder)
 
+    def put_backlog(self, rows: DataFrame, batch: str) -> None:
+        """Store many batches in one job, each apart from the others; column ``batch`` numbers them.
+
+        A batch appears under its number only when it is whole. After a failure the same call stores what is missing.
+        """
+        spark = rows.sparkSession
+        arrived = f"{self.root}/arrived/{uuid.uuid4().hex}"
+        rows.hint("rebalance", batch).write.partitionBy(batch).parquet(arrived)
+
+        def settle(name: str) -> None:
+            number = name.removeprefix(f"{batch}=")
+            if not number.isdigit() or self._is_complete(spark, "batches", int(number)):
+                return
+            if fs.exists(spark, f"{self.root}/batches/{number}"):  # a broken-off write of the same batch
+                self.put(spark.read.parquet(f"{arrived}/{name}"), int(number))
+            else:
+                fs.touch(spark, f"{arrived}/{name}/{COMPLETE}")
+                fs.rename(spark, f"{arrived}/{name}", f"{self.root}/batches/{number}")
+
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(settle, fs.list_names(spark, arrived)))
+
     def _parts(self, spark: SparkSession) -> tuple[list[str], int]:
         """Folders that hold everything stored, and the number of the last batch in them."""
-        merged = self._complete(spark, "merged")[-1:]
-        later = [b for b in self._complete(spark, "batches") if not merged or b > merged[0]]
+        newest = next((m for m in reversed(self._numbers(spark, "merged")) if self._is_complete(spark, "merged", m)), None)
+        merged = [] if newest is None else [newest]
+        later = [b for b in self._numbers(spark, "batches") if (newest is None or b > newest) and self._is_complete(spark, "batches", b)]
         return [f"{self.root}/merged/{m}" for m in merged] + [f"{self.root}/batches/{b}" for b in later], (later or merged or [-1])[-1]
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
