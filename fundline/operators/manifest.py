@@ -20,17 +20,6 @@ def manifest(files: DataFrame) -> DataFrame:
     return files.select("path", "modified")
 
 
-def binary_file_manifest(spark, root: str, glob: str = "*") -> DataFrame:
-    """Listing of a folder tree without reading file content."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"), F.col("length"))
-    )
-
-
 def pattern_regex(pattern: str) -> str:
     """Java regex for a name pattern: wildcards become ``[^/]+``, the rest is literal."""
     wild = "|".join(re.escape(w) for w in NAME_WILDCARDS)

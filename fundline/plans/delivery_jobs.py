@@ -7,6 +7,8 @@ checkpoint folder and return what they wrote (read back) or a per-target summary
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,6 +198,11 @@ def price_message_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliver_envelopes(price_envelopes(spark, tables_dir), always_success, f"{work_dir(spark, 'messages')}/replies")
 
 
+def file_name(escaped: str) -> str:
+    """The name that Spark has escaped for a partition folder; only ``/`` and ``:``, which no file name can hold, stay escaped."""
+    return re.sub("%(?!2F|3A)[0-9A-F]{2}", lambda m: unquote(m[0]), escaped)
+
+
 def deliver_positions_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -244,7 +251,7 @@ def deliver_positions_reports(
             parts = fs.part_files(spark, f"{folder}/_parts/{part_dir}")
             if len(parts) != 1:
                 raise RuntimeError(f"{part_dir}: expected one file, found {len(parts)}")
-            fs.rename(spark, parts[0], f"{folder}/{part_dir[len('name='):]}")
+            fs.rename(spark, parts[0], f"{folder}/{file_name(part_dir.removeprefix('name='))}")
         fs.delete_own(spark, folder + "/_parts")
         fs.write_text(spark, f"{out_root.rstrip('/')}/{fsink.CURRENT_POINTER}", version)
     return counts.select("name", "fund", "rows", trailer_text.alias("trailer"))

@@ -84,11 +84,6 @@ def price_rows_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_WITH_TOKENS, PRICE_COLUMNS)
 
 
-def price_rows_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price rows with declared names and types; files with a bad value contribute none."""
-    return price_typed_read(spark, tables_dir).rows
-
-
 def price_typed_read(spark: SparkSession, tables_dir: str):
     text = read_delimited(files_named(_files(spark, tables_dir), PRICE_PREFIX), PRICE_TYPED, PRICE_COLUMNS)
     return apply_declared_types_per_file(text, PRICE_DECLARED, list(PRICE_COLUMNS))
@@ -168,17 +163,6 @@ def price_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.apply_severity(_price_flagged(spark, tables_dir, PK_INST), 2).drop("original_index")
 
 
-def price_file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Severity 3: per price file, report rows and whether its delivery is stopped."""
-    files = files_named(_files(spark, tables_dir), PRICE_PREFIX).select("path")
-    verdicts = quality.group_verdicts(_price_flagged(spark, tables_dir, PK_INST))
-    return files.join(verdicts, "path", "left").select(
-        "path",
-        F.coalesce(F.col("report_rows"), F.lit(0)).cast("long").alias("report_rows"),
-        F.coalesce(F.col("aborted"), F.lit(False)).alias("aborted"),
-    )
-
-
 def price_violating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct offending rows per file, without reasons."""
     return quality.violating_rows_distinct(_price_flagged(spark, tables_dir, PK_INST), list(PRICE_COLUMNS))

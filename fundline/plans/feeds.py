@@ -7,7 +7,6 @@ read a source, join and rename, add constants and stage a delimited file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -60,11 +59,6 @@ def run_load(files: DataFrame, job: LoadJob = LoadJob()) -> LoadResult:
     return LoadResult(flagged, report, delivered)
 
 
-def price_rows_text(files: DataFrame) -> DataFrame:
-    """Price-file rows as text (header names, only empty fields null), with the row index."""
-    return parse_feed_rows(files, LoadJob())
-
-
 def quality_summary(files: DataFrame, job: LoadJob = LoadJob()) -> DataFrame:
     """Per file of the job: data, duplicate, null, clean and report row counts."""
     from fundline.sources.delimited import data_line_count
@@ -83,7 +77,3 @@ def quality_summary(files: DataFrame, job: LoadJob = LoadJob()) -> DataFrame:
         "data_rows",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("duplicate_rows", "null_rows", "clean_rows", "report_rows")],
     )
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in cols])

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundline.operators.windows import latest_per_key
+from fundline.session import work_dir
+from fundline.sinks import fs
 
 SUCCESS, FAILURE, SKIPPED = "SUCCESS", "FAILURE", "SKIPPED"
 FANOUT_SCHEMA = "sink_order int, sink string, rows bigint, status string"
@@ -33,24 +34,28 @@ class FanoutFailed(RuntimeError):
 def fan_out(spark: SparkSession, rows: DataFrame, sinks: Sequence[Sink], raise_on_failure: bool = True) -> DataFrame:
     """Write ``rows`` to each sink in order; the first failure stops the later ones.
 
-    The input is persisted once and counted once, so every target receives the same
-    rows without recomputing the plan. Returns one row per sink with its row count and
-    status (FAILURE for the failed sink, SKIPPED with 0 rows after it).
+    The input is computed once, into Parquet files below the shared checkpoint folder, and
+    counted while it is written. Every target so receives the same rows, also when executors
+    are lost in between. The files are removed after the last sink. Returns one row per sink
+    with its row count and status (FAILURE for the failed sink, SKIPPED with 0 rows after it).
     """
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
+    staged = f"{work_dir(spark, 'fanout-rows')}/rows"
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(staged)
+    n = seen.get["n"]
+    same = spark.read.schema(rows.schema).parquet(staged)
     report, error = [], None
     for i, sink in enumerate(sinks):
         if error is not None:
             report.append((i, sink.name, 0, SKIPPED))
             continue
         try:
-            sink.write(cached)
+            sink.write(same)
             report.append((i, sink.name, n, SUCCESS))
         except Exception as exc:
             error = exc
             report.append((i, sink.name, 0, FAILURE))
-    cached.unpersist()
+    fs.delete_own(spark, staged)
     out = spark.createDataFrame(report, FANOUT_SCHEMA)
     if error is not None and raise_on_failure:
         raise FanoutFailed(out, error)
