@@ -4,14 +4,17 @@ Each block is a vector of hashed path names, hashed words and its shape. A bidir
 carries the page's context to every block, and a logistic unit says whether the block belongs
 to the article. The network is trained on pages laid out at random from real blocks of a
 bounded sample, so each block's role is known: articles under the usual names, between menus,
-headers, footers, sidebars, notices, adverts, forms and reader comments.
+headers, footers, sidebars, notices, adverts, forms and reader comments. Each part gets texts
+that the sample has in such a part, and some parts have no name at all, so words count as well as paths.
 """
 
 from __future__ import annotations
 
 import random
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from fundline.llm.common import ship_package, slices
 from fundline.llm.html_blocks import Block, text_blocks
 
 SAMPLE = 200  # pages whose blocks the training pages are made of
-PATHS, WORDS, SHAPE = 192, 16, 4
+PATHS, WORDS, SHAPE = 192, 64, 4
 HIDDEN = 24
 STEPS, BATCH = 500, 24
 
@@ -37,8 +40,15 @@ OTHER_PARTS = {
     "section": "comments comment replies discussion respond disqus reader",
 }
 ARTICLE_PARTS = "content article post entry body main story text page"
+ARTICLE = "article"
+PART_OF = {n: ARTICLE for n in (ARTICLE, *ARTICLE_PARTS.split())} | {n: part for part, names in OTHER_PARTS.items() for n in names.split()}
+PART_OF |= {tag: tag for tag in ("nav", "header", "footer", "aside", "form")}
+FEW = 20  # different texts that a part has at least if its words are to tell it from others
 
+Texts = dict[str, list[str]]  # texts of each part, and all of them under ""
 
+
+@lru_cache(1 << 17)
 def _slot(text: str, size: int) -> int:
     return zlib.crc32(text.encode()) % size
 
@@ -50,8 +60,8 @@ def features(blocks: list[Block]) -> np.ndarray:
         for name in path:
             row[_slot(name, PATHS)] = 1
         words = text.split()
-        for w in words[:: max(1, len(words) // 32)]:  # evenly over the whole block
-            row[PATHS + _slot(w.lower(), WORDS)] += 1 / 32
+        counts = np.bincount([_slot(w, WORDS) for w in text.lower().split()], minlength=WORDS)
+        row[PATHS:-SHAPE] = counts / np.sqrt((counts * counts).sum())
         row[-4:] = min(len(words), 100) / 100, linked, text[-1] in ".!?:;\"'»“”…", 1
     return out
 
@@ -113,14 +123,26 @@ def label(pages: list[np.ndarray], w: Weights) -> list[np.ndarray]:
     return [score[: len(p), k, 0] for k, p in enumerate(pages)]
 
 
-def random_page(blocks: list[str], rng: random.Random) -> tuple[list[Block], list[int]]:
+def by_part(blocks: list[Block]) -> Texts:
+    """The distinct texts of blocks by the innermost part that their path names."""
+    found = defaultdict(set)
+    for path, text, _ in blocks:
+        found[""].add(text)
+        part = next((PART_OF[n] for n in reversed(path) if n in PART_OF), None)
+        if part:
+            found[part].add(text)
+    return {part: sorted(texts) for part, texts in found.items() if not part or len(texts) >= FEW}
+
+
+def random_page(texts: Texts, rng: random.Random) -> tuple[list[Block], list[int]]:
     """A made-up page of given texts, with the role of each block."""
     page: list[Block] = []
     roles: list[int] = []
 
-    def put(path: tuple[str, ...], count: int, role: int, short: bool = False, linked: float = 0.0) -> None:
+    def put(part: str, path: tuple[str, ...], count: int, role: int, short: bool = False, linked: float = 0.0) -> None:
         for _ in range(count):
-            text = rng.choice(blocks)
+            # any part may also hold texts of other kinds
+            text = rng.choice(texts[part if part in texts and rng.random() < 0.8 else ""])
             page.append((path, " ".join(text.split()[: rng.randint(1, 4)]) if short else text, linked))
             roles.append(role)
 
@@ -131,9 +153,14 @@ def random_page(blocks: list[str], rng: random.Random) -> tuple[list[Block], lis
         names = OTHER_PARTS[kind].split()
         tag = kind if rng.random() < 0.6 or kind == "div" else rng.choice(["div", "section", "ul"])
         named = rng.sample(names, rng.randint(1, 2)) if tag != kind or kind in ("div", "section") or rng.random() < 0.4 else []
+        if kind in texts and ARTICLE in texts and rng.random() < 0.15:  # only the words tell what this is
+            for _ in range(rng.randint(1, 3)):
+                page.append(((*wrap, *inside, rng.choice(["div", "p", "section"])), rng.choice(texts[kind]), 0.0))
+                roles.append(0)
+            return
         menu = kind in ("nav", "aside") and rng.random() < 0.8
         leaf = ("ul", "li") if menu else rng.choice([(), ("p",), ("div",), ("h3",), ("article", "p"), ("span",)] if kind == "section" else [(), ("p",), ("div",), ("h3",)])
-        put((*wrap, *inside, tag, *named, *leaf), rng.randint(1, 7 if menu else 4), 0, short=menu or rng.random() < 0.3, linked=float(menu))
+        put(kind, (*wrap, *inside, tag, *named, *leaf), rng.randint(1, 7 if menu else 4), 0, short=menu or rng.random() < 0.3, linked=float(menu))
 
     for _ in range(rng.randint(0, 4)):
         other(["nav", "header", "div", "form", "aside"])
@@ -142,10 +169,10 @@ def random_page(blocks: list[str], rng: random.Random) -> tuple[list[Block], lis
     if rng.random() < 0.3:
         body = ("main", *body)
     if rng.random() < 0.95:
-        put((*wrap, *body, rng.choice(["h1", "h1", "h2"])), rng.randint(0, 1), 1, short=rng.random() < 0.5)
+        put(ARTICLE, (*wrap, *body, rng.choice(["h1", "h1", "h2"])), rng.randint(0, 1), 1, short=rng.random() < 0.5)
         for _ in range(rng.randint(1, 5)):
             leaf = rng.choice([("p",)] * 6 + [("ul", "li"), ("blockquote",), ("h2",), ("h3",), (), ("pre",), ("table", "tr", "td")])
-            put((*wrap, *body, *leaf), rng.randint(1, 5), 1, short=rng.random() < 0.15)
+            put(ARTICLE, (*wrap, *body, *leaf), rng.randint(1, 5), 1, short=rng.random() < 0.15)
             if rng.random() < 0.4:
                 other(["div", "aside", "form", "nav"], body)
     if rng.random() < 0.3:
@@ -155,7 +182,7 @@ def random_page(blocks: list[str], rng: random.Random) -> tuple[list[Block], lis
     return page, roles
 
 
-def train(texts: list[str], seed: int = 7) -> Weights:
+def train(texts: Texts, seed: int = 7) -> Weights:
     """Fit the network on random pages of these texts, by Adam on the mean log loss."""
     rng, init = random.Random(seed), np.random.default_rng(seed)
     d = PATHS + WORDS + SHAPE
@@ -185,15 +212,15 @@ def train(texts: list[str], seed: int = 7) -> Weights:
     return w
 
 
-def sample_texts(df: DataFrame, page: str = "html") -> list[str]:
-    """The distinct block texts of ``SAMPLE`` different whole pages.
+def sample_texts(df: DataFrame, page: str = "html") -> Texts:
+    """The distinct block texts of ``SAMPLE`` different whole pages, by part.
 
     The pages are chosen by their hashes alone, so no others reach the driver.
     """
     pages = df.where(F.length(page) > 0).select(F.xxhash64(page).alias("code"), F.col(page).alias("h"))
     chosen = F.broadcast(pages.select("code").distinct().orderBy("code").limit(SAMPLE))
     sample = pages.join(chosen, "code", "left_semi").dropDuplicates(["code"]).select("h").collect()
-    return sorted({b[1] for r in sample for b in text_blocks(r["h"])})
+    return by_part([b for r in sample for b in text_blocks(r["h"])])
 
 
 def main_text(df: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:
@@ -205,7 +232,7 @@ def main_text(df: DataFrame, key: str = "page_id", page: str = "html") -> DataFr
     """
     ship_package(df.sparkSession)
     kept = [c for c in (key, "url") if c in df.columns]
-    sent = df.sparkSession.sparkContext.broadcast(train(sample_texts(df, page) or ["Text."]))
+    sent = df.sparkSession.sparkContext.broadcast(train(sample_texts(df, page) or {"": ["Text."]}))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_page", 2_000_000):

@@ -4,19 +4,34 @@ import random
 
 import pytest
 
-from fundline.llm.block_labeller import SAMPLE, features, label, main_text, random_page, sample_texts, train
+from fundline.llm.block_labeller import SAMPLE, by_part, features, label, main_text, random_page, sample_texts, train
 
 TEXTS = [f"This is sentence {i} of a made-up page, and it says little." for i in range(60)] + ["Home", "More", "Sign up"]
 
 
 def test_labels_of_unseen_pages():
-    weights, rng = train(TEXTS), random.Random(99)
-    pages = [p for p in (random_page(TEXTS, rng) for _ in range(200)) if p[0]]
+    weights, rng = train({"": TEXTS}), random.Random(99)
+    pages = [p for p in (random_page({"": TEXTS}, rng) for _ in range(200)) if p[0]]
     found = label([features(blocks) for blocks, _ in pages], weights)
     right = [(odds > 0) == role for f, (_, roles) in zip(found, pages, strict=True) for odds, role in zip(f, roles, strict=True)]
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_words_alone_can_tell_a_notice_from_the_article():
+    # made-up sentences: the same path and length, other words
+    rng = random.Random(5)
+    story = [" ".join(rng.choices("river stone winter village harvest mother walked evening bridge quiet".split(), k=9)) + "." for _ in range(80)]
+    notice = [" ".join(rng.choices("cookies consent accept partners settings privacy tracking browser policy agree".split(), k=9)) + "." for _ in range(80)]
+    named = [(("html", "body", "article", "p"), t, 0.0) for t in story[:60]] + [(("html", "body", "div", "cookie"), t, 0.0) for t in notice[:60]]
+    weights = train(by_part(named))
+
+    def odds(text):
+        page = [(("html", "body", "article", "p"), t, 0.0) for t in story[60:63]] + [(("html", "body", "article", "div"), text, 0.0)]
+        return label([features(page)], weights)[0][-1]
+
+    assert all(odds(t) > 0 for t in story[63:]) and all(odds(t) < 0 for t in notice[60:])
+
+
 def test_main_text_of_odd_pages(spark):
     body = "<nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>Title</h1><p>Some text\n here.</p></article><footer>Legal</footer>"
     rows = [(1, "u", f"<html><body>{body}</body></html>", "x"), (2, None, None, "x"), (3, "u", "", "x"), (None, "u", f"<html><body>{body}</body></html>", "x")]
@@ -29,7 +44,7 @@ def test_sample_takes_whole_and_different_pages(spark):
     long = "<p>" + "word " * 6000
     rows = [(f"{long}<p>end {i}",) for i in range(5)] + [("<p>copy",)] * (2 * SAMPLE)
     texts = sample_texts(spark.createDataFrame(rows, "html string"))
-    assert {t for t in texts if len(t) < 9} == {"copy", *(f"end {i}" for i in range(5))}
+    assert {t for t in texts[""] if len(t) < 9} == {"copy", *(f"end {i}" for i in range(5))}
 
 
 def test_pipeline_stages_keep_the_columns(spark, sf001):
