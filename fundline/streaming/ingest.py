@@ -54,13 +54,13 @@ def table_file_stream(
     schema=None,
     glob: str | None = None,
 ) -> DataFrame:
-    """Rows of a file table (``<table>*.parquet`` files in ``folder``) as they are appended."""
+    """Rows of a file table as they are appended: ``<table>*.parquet`` in ``folder``, each a file or a folder of part files."""
     if schema is None:
         schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or f'{table}*.parquet'}")
 
 
 def archive_path(path_col: str = "path", root: str = ARCHIVE_ROOT):

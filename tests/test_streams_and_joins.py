@@ -64,6 +64,21 @@ def test_failed_batch_is_logged_and_its_files_stay(spark, tmp_dir, monkeypatch):
     assert [r.return_status for r in log] == ["PROCESSING", "FAILURE", "PROCESSING", "SUCCESS"]
 
 
+def put_parts(spark, folder):
+    """Made-up price files in a table that is a folder of part files, and in one appended beside it; returns their paths."""
+    rows = [(f"landing/pricing/prod/eod_prices_{n}.csv", HEADER + f"A{n},2024-01-02,{n},EUR,x,1\n") for n in range(4)]
+    files = spark.createDataFrame(rows, "path string, content string").withColumn("modified", F.lit("2024-01-02").cast("timestamp_ntz"))
+    files.where(F.col("path") < rows[3][0]).repartition(3).write.parquet(f"{folder}/feed_files.parquet")
+    files.where(F.col("path") == rows[3][0]).write.parquet(f"{folder}/feed_files_2.parquet")
+    return [path for path, _ in rows]
+
+
+def test_files_of_a_table_in_parts_are_archived_and_routed(spark, tmp_dir):
+    names = put_parts(spark, tmp_dir)
+    assert sorted(r.path for r in stream_jobs.streamed_archive_moves(spark, tmp_dir).collect()) == names
+    assert sorted(r.path for r in stream_jobs.streamed_routes(spark, tmp_dir).collect()) == names
+
+
 def test_routes_name_every_file_once_with_its_records(spark, sf001):
     files = {r.path: r.content for r in spark.read.parquet(f"{sf001}/feed_files.parquet").collect()}
     routes = stream_jobs.streamed_routes(spark, sf001).collect()
