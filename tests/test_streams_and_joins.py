@@ -79,6 +79,12 @@ def test_files_of_a_table_in_parts_are_archived_and_routed(spark, tmp_dir):
     assert sorted(r.path for r in stream_jobs.streamed_routes(spark, tmp_dir).collect()) == names
 
 
+def test_prices_of_a_table_in_parts_are_loaded_once(spark, tmp_dir):
+    put_parts(spark, tmp_dir)
+    assert sorted(r.close_price for r in stream_jobs.streamed_price_load_rows(spark, tmp_dir).collect()) == ["0", "1", "2", "3"]
+    assert stream_jobs.streamed_latest_prices(spark, tmp_dir).count() == 4
+
+
 def test_routes_name_every_file_once_with_its_records(spark, sf001):
     files = {r.path: r.content for r in spark.read.parquet(f"{sf001}/feed_files.parquet").collect()}
     routes = stream_jobs.streamed_routes(spark, sf001).collect()
