@@ -15,7 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORDS_KEPT = 800_000  # distinct words a worker remembers before it starts afresh
+from fundline.llm.common import spans
+
+PART = 1_000_000  # bytes of text that are split into words at once, which takes many times their memory
+WORDS_KEPT = 300_000  # distinct words a worker remembers before it drops those that came once
 
 # Byte-level BPE writes each byte as one printable character: these bytes as themselves,
 # the others, in order, as the characters from 256 on.
@@ -45,15 +48,26 @@ class TextEncoder:
         self.by_word = drops_white_space(parsed)
         self.special = any(not t["normalized"] for t in parsed.get("added_tokens", []))
         self.bytes = _byte_characters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.slot: dict[str, int] = {}
+        self.slot: dict[str, int] = {}  # each word's place in the arrays, ascending
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.lengths = np.zeros(1 << 16, dtype=np.int64)
+        self.again = np.zeros(1 << 16, dtype=bool)  # whether the word was looked up after it was stored
         self.used = 0
 
+    def _forget(self) -> None:
+        """Drop the words that didn't come again, or all if these are too few to make room."""
+        kept = np.flatnonzero(self.again[: len(self.slot)])
+        if len(kept) > WORDS_KEPT // 2:
+            kept = kept[:0]
+        words = list(self.slot)
+        self.slot = {words[i]: k for k, i in enumerate(kept.tolist())}
+        lengths = self.lengths[kept]
+        starts = np.cumsum(lengths) - lengths
+        self.used = int(lengths.sum())
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, lengths) + np.arange(self.used)]
+        self.starts, self.lengths, self.again = starts, lengths, np.zeros(len(kept), dtype=bool)
+
     def _encode_word(self, word: str) -> list[int]:
         if word.isalpha() and word == word.lower() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
             plain = word if word.isascii() else word.encode().decode("latin-1").translate(self.bytes)
@@ -65,11 +79,14 @@ class TextEncoder:
             self._forget()
         known = self.slot
         out = np.fromiter((known.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        self.again[out[out >= 0]] = True
         for i in np.flatnonzero(out < 0).tolist():
             ids = self._encode_word(words[i])
             k = len(known)
             if k == len(self.starts):
-                self.starts, self.lengths = np.resize(self.starts, 2 * k), np.resize(self.lengths, 2 * k)
+                more = np.zeros(k + (1 << 16), dtype=np.int64)
+                self.starts, self.lengths = np.concatenate([self.starts, more]), np.concatenate([self.lengths, more])
+                self.again = np.concatenate([self.again, more.astype(bool)])
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
             self.ids[self.used : self.used + len(ids)] = ids
@@ -84,6 +101,12 @@ class TextEncoder:
         Null counts as the empty text; ``end`` is put after each text.
         """
         texts = pc.fill_null(texts.cast(pa.string()), "")
+        parts = [self._encode(texts.slice(i, j - i), end) for i, j in spans(texts, PART)]
+        sizes = [np.diff(offsets) for _, offsets in parts]
+        ids = np.concatenate([np.zeros(0, dtype=np.uint32), *(ids for ids, _ in parts)])
+        return ids, np.concatenate([[0], *sizes]).astype(np.int64).cumsum()
+
+    def _encode(self, texts: pa.Array, end: int | None) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word or (self.special and pc.any(pc.match_substring(texts, "<|")).as_py()):
             found = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             found = [x + [end] for x in found] if end is not None else found

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fundline.llm import chat_events, hidden_markov, jaccard_join, packing, records
+from fundline.llm import chat_events, hidden_markov, jaccard_join, packing, records, tokens
 from fundline.llm.html_blocks import text_blocks
 from fundline.llm.maxscore import top_k
 from fundline.llm.mixing import mix_sources
@@ -48,6 +49,25 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
             assert ids[at[i] : at[i + 1]].tolist() == [*e.tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
 
 
+def test_encoding_takes_little_memory(vocabulary):
+    e, texts = TextEncoder(vocabulary), pa.array(["one two three four " * 250] * 1000)
+    e.encode(texts.slice(0, 1))
+    tracemalloc.start()
+    e.encode(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
+def test_ids_stay_right_when_words_are_forgotten(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 40)
+    e, some = TextEncoder(vocabulary), random.Random(1)
+    for n in range(60):
+        text = " ".join(["often", "seen", *(f"w{some.randrange(500)}x" for _ in range(n % 30))])
+        assert e.encode(pa.array([text]))[0].tolist() == e.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(e.slot) <= 40 + 32 and {"often", "seen"} <= set(e.slot)
+
+
 def test_records_come_back_and_damage_is_found(spark, docs, vocabulary):
     index = records.write_token_records(docs, vocabulary, end=2)
     found = {(r.key, tuple(r.ids)) for r in records.read_token_records(index).collect()}
