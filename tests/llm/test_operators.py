@@ -21,7 +21,7 @@ from fundline.llm.maxscore import top_k
 from fundline.llm.mixing import mix_sources
 from fundline.llm.order_minhash import fingerprints
 from fundline.llm.tokens import TextEncoder, read_definition
-from fundline.llm.toxicity import restore, toxicity
+from fundline.llm.toxicity import count_signs, restore, toxicity
 
 ODD = ["", None, "Don't, it's we'LL. a.b,c ..,x", "É́ ́a   b", "<|endoftext|> x<|EndOfText|>", "a\x1cb\x00c", "x" * 5000, "日本語。テスト", "\n\t ", "one two. " * 3000]
 DOCS = "doc_id long, text string, source string, size string, _src string"
@@ -216,6 +216,27 @@ def test_toxicity_sees_through_disguise(spark):
     assert restore("idiiiot", np.zeros((28, 28, 28))) in ("idiiiot", "idiiot", "idiot")
 
 
+def test_signs_of_many_different_words_are_counted_in_little_memory():
+    def batches():  # made-up words, 5000 new ones in each text
+        for i in range(60):
+            names = ("".join(chr(97 + int(d)) for d in f"{i * 5000 + k:06d}") for k in range(5000))
+            yield pa.record_batch({"text": [" ".join(names) + " common"], "toxic": [i % 3 // 2]})
+
+    totals = {"": [0, 0], "common ": [0, 0]}
+    words = 0
+    tracemalloc.start()
+    for part in count_signs(batches(), np.zeros((28, 28, 28))):
+        for sign, clean, toxic in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            words += len(sign) == 7 and sign.endswith(" ") and sign != "common "
+            if sign in totals:
+                totals[sign] = [totals[sign][0] + clean, totals[sign][1] + toxic]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert totals == {"": [40, 20], "common ": [40, 20]}
+    assert words == 300_000
+    assert peak < 100e6
+
+
 def test_toxicity_sees_repeated_letters_and_spaced_words(spark):
     rng = random.Random(7)
     rows = [(i, " ".join([f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrt')}a" for _ in range(30)] + ["such a good cat"] + ["stupid moron asshole"] * (i % 4 == 0))) for i in range(800)]
